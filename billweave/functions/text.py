@@ -6,13 +6,32 @@ from pyspark.sql import functions as F
 from billweave.functions._col import as_col
 
 
-def slice_field(c, start: int, length: int) -> Column:
+def is_single_byte(c) -> Column:
+    """True when every character of the text is one UTF-8 byte (plain ASCII)."""
+    c = as_col(c)
+    return F.octet_length(c) == F.length(c)
+
+
+def slice_field(c, start: int, length: int, byte_view=None, single_byte=None) -> Column:
     """Characters ``start .. start+length-1`` (1-based) with spaces trimmed at both ends.
 
     A record shorter than the slice gives ``''``, never NULL; only tabs,
     carriage returns and other characters survive the trim.
+
+    Character positions in UTF-8 text can only be found by scanning from the
+    start, a pass over the whole record per slice. When ``byte_view`` and
+    ``single_byte`` are given (see ``operators.records.with_byte_view``), the
+    slice is cut from a fixed-width byte form instead: the UTF-8 bytes of an
+    ASCII record, where bytes and characters coincide, or the UTF-32 form
+    (four bytes per character) of any other record.
     """
-    return F.trim(F.substring(as_col(c), start, length))
+    c = as_col(c)
+    if byte_view is None:
+        return F.trim(F.substring(c, start, length))
+    b = as_col(byte_view)
+    ascii_cut = F.substring(b, start, length).cast("string")
+    wide_cut = F.decode(F.substring(b, 4 * start - 3, 4 * length), "UTF-32")
+    return F.trim(F.when(as_col(single_byte), ascii_cut).otherwise(wide_cut))
 
 
 def strip_chars(c, chars: str) -> Column:

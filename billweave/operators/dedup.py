@@ -15,8 +15,10 @@ def distinct_by_key(df: DataFrame, columns: list[str], key: dict[str, Column] |
     Text columns compare by ``text_key`` (case-insensitive, trailing spaces
     ignored) unless ``key`` gives another expression; other types compare as
     they are. NULLs are equal to each other. The survivor is the smallest row
-    by code point, columns in the given order, NULL first. The aggregation is
-    partial on the map side, so a hot key is combined before the shuffle.
+    by code point, columns in the given order, NULL first. Exact repeats are
+    removed first by a hash aggregation with a map-side combine (a hot key is
+    combined before the shuffle); only the remaining distinct spellings go
+    through the case-blind grouping.
     """
     key = key or {}
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -30,4 +32,5 @@ def distinct_by_key(df: DataFrame, columns: list[str], key: dict[str, Column] |
             k = F.col(c)
         keys.append(k.alias(f"_dk{i}"))
     survivor = F.min(F.struct(*[F.col(c) for c in columns])).alias("_row")
-    return df.groupBy(*keys).agg(survivor).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    exact = df.select(*columns).distinct()
+    return exact.groupBy(*keys).agg(survivor).select(*[F.col(f"_row.{c}").alias(c) for c in columns])

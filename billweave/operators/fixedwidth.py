@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from billweave.functions import slice_field
 from billweave.operators.layout import Field
+from billweave.operators.records import BYTE_VIEW, SINGLE_BYTE, with_byte_view
 
 
 def field_slice(value: Column | str, field: Field) -> Column:
-    """The trimmed slice of one field."""
-    return slice_field(value, field.start, field.end - field.start + 1)
+    """The trimmed slice of one field (the frame must carry the byte view)."""
+    return slice_field(value, field.start, field.end - field.start + 1, BYTE_VIEW, SINGLE_BYTE)
 
 
 def wide_columns(fields: list[Field], value: str = "value") -> list[Column]:
@@ -30,7 +31,7 @@ def wide_columns(fields: list[Field], value: str = "value") -> list[Column]:
 def parse_wide(records: DataFrame, fields: list[Field], keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """One row per record, one text column per field (blank slices stay ``''``)."""
     keep = keep or []
-    return records.select(*keep, *wide_columns(fields, value))
+    return with_byte_view(records, value).select(*keep, *wide_columns(fields, value))
 
 
 def parse_long(records: DataFrame, fields: list[Field], keep: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -46,7 +47,7 @@ def parse_long(records: DataFrame, fields: list[Field], keep: list[str] | None =
             for f in fields
         ]
     )
-    return records.select(*keep, F.inline(cells))
+    return with_byte_view(records, value).select(*keep, F.inline(cells))
 
 
 def pivot_fields(long: DataFrame, fields: list[Field], id_cols: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from billweave.operators.ids import number_rows
 
 LINE_KEY = ["source_file", "line_no"]
+BYTE_VIEW, SINGLE_BYTE = "_value_bytes", "_value_ascii"
 
 
 def is_record(value="value") -> Column:
@@ -21,6 +22,23 @@ def is_record(value="value") -> Column:
     return v.isNotNull() & (F.length(F.rtrim(v)) > 0)
 
 
+def with_byte_view(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add a fixed-width byte form of the record and its ASCII flag, once per record.
+
+    ASCII records keep their UTF-8 bytes (one byte per character); others are
+    re-encoded as UTF-32 (four bytes per character). Either way a slice is a
+    constant-time byte cut instead of a scan of the record per slice. The two
+    columns are added in their own projection so that the optimizer does not
+    inline the conversion into every slice.
+    """
+    v = F.col(value)
+    ascii_flag = F.octet_length(v) == F.length(v)
+    return df.select("*", ascii_flag.alias(SINGLE_BYTE)).select(
+        "*",
+        F.when(F.col(SINGLE_BYTE), v.cast("binary")).otherwise(F.encode(v, "UTF-32")).alias(BYTE_VIEW),
+    )
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``; copies of a line are interchangeable."""
     return lines.dropDuplicates(LINE_KEY)
@@ -35,11 +53,13 @@ def project_records(lines: DataFrame, columns: list[Column], keep_key: bool = Tr
     """Records projected to ``columns``, one row per line.
 
     The projection runs before the de-duplication so that only the projected
-    slices, not the full record text, cross the shuffle.
+    slices, not the full record text, cross the shuffle. Copies of a line are
+    whole-row repeats, so an exact ``distinct`` over the line key and the
+    projection removes them; it runs as a hash aggregation with a map-side
+    combine, which also absorbs a file that was landed twice.
     """
-    projected = lines.where(is_record()).select(*LINE_KEY, *columns)
-    deduped = projected.dropDuplicates(LINE_KEY)
-    return deduped if keep_key else deduped.drop(*LINE_KEY)
+    projected = with_byte_view(lines.where(is_record())).select(*LINE_KEY, *columns).distinct()
+    return projected if keep_key else projected.drop(*LINE_KEY)
 
 
 def land_records(lines: DataFrame, id_col: str = "record_id") -> DataFrame:

@@ -1,0 +1,53 @@
+"""Frequency sketches that keep work per partition bounded.
+
+``heavy_hitters`` finds the values that make up at least a given share of the
+rows. Each partition keeps a mergeable Misra-Gries summary of ``k`` counters
+(Arrow batches in, a handful of candidates out); any value holding more than
+``1/(k+1)`` of a partition's rows survives there, and a value at or above the
+share overall must exceed it in some partition. The candidates, at most ``k``
+per partition, are then counted exactly in a second pass, so the reported
+counts are exact while no task ever holds more than ``k`` counters.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(column: str, k: int):
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[column].value_counts(dropna=False)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({column: summary.index.astype(object), "_mg": summary.values})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None) -> DataFrame:
+    """Values of ``column`` holding at least ``share`` of the rows, with exact counts.
+
+    Returns ``column, records, share`` where ``share = records / N`` as a double.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]")
+    k = k or max(1, int(2 / share))
+    values = df.select(column)
+    schema = f"{column} string, _mg long"
+    candidates = values.mapInPandas(_misra_gries(column, k), schema).select(column).distinct()
+    total = values.count()
+    if total == 0:
+        return values.select(column, F.lit(0).cast("long").alias("records"), F.lit(0.0).alias("share")).limit(0)
+    exact = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return exact.where(F.col("records") >= F.lit(share * total)).withColumn(
+        "share", F.col("records") / F.lit(float(total))
+    )

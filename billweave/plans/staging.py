@@ -21,7 +21,7 @@ from billweave.functions import (
 )
 from billweave.operators.dedup import distinct_by_key
 from billweave.operators.layout import layout_fields
-from billweave.operators.records import project_records
+from billweave.operators.records import BYTE_VIEW, SINGLE_BYTE, is_record, project_records, with_byte_view
 from billweave.plans.bill_layout import STANDARD_POSITIONS, positions_from_layout
 from billweave.sources import read_extract_lines, read_layout, table_path
 
@@ -61,7 +61,11 @@ STATE_CODE_SLOTS = [f"StateCode{i}" for i in range(1, 7)]
 
 
 class Slicer:
-    """Builds slice expressions for named fields from a position map."""
+    """Builds slice expressions for named fields from a position map.
+
+    Expressions refer to the byte view added by ``with_byte_view``; the
+    record projections of this module add it before slicing.
+    """
 
     def __init__(self, positions: dict[str, tuple[int, int]] | None = None, value: str = "value"):
         self.positions = positions or STANDARD_POSITIONS
@@ -69,7 +73,7 @@ class Slicer:
 
     def raw(self, name: str) -> Column:
         start, end = self.positions[name]
-        return slice_field(self.value, start, end - start + 1)
+        return slice_field(self.value, start, end - start + 1, BYTE_VIEW, SINGLE_BYTE)
 
     def column(self, name: str) -> Column:
         """The staged form of a column: typed, cleaned or derived as the import reads it."""
@@ -132,7 +136,8 @@ def stage_header(lines: DataFrame, slicer: Slicer) -> DataFrame:
 
     Records of one bill that disagree on any header field give several headers.
     """
-    return distinct_by_key(header_projection(lines, slicer), HEADER_COLUMNS)
+    rows = with_byte_view(lines.where(is_record())).select(*[slicer.column(c).alias(c) for c in HEADER_COLUMNS])
+    return distinct_by_key(rows, HEADER_COLUMNS)
 
 
 def bill_totals(lines: DataFrame, slicer: Slicer, type_: str = "decimal(19,4)") -> DataFrame:

@@ -16,8 +16,23 @@ from billweave.sources.extract import EXTRACT_LINES_SCHEMA
 from billweave.sources.layout import RAW_LAYOUT_SCHEMA
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(19,4)": T.DecimalType(19, 4),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Schema from ``"name type, name type"`` using the few column types of these tables."""
+    fields = []
+    for item in columns.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
