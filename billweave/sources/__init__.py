@@ -6,19 +6,23 @@ from billweave.sources.tables import (
     SCHEMAS,
     append_rows,
     archive_snapshot,
+    conform,
     ensure_table,
     materialize,
     path_exists,
     read_table,
     table_path,
 )
+from billweave.sources.tableset import TableSet
 
 __all__ = [
     "EXTRACT_LINES_SCHEMA",
     "RAW_LAYOUT_SCHEMA",
     "SCHEMAS",
+    "TableSet",
     "append_rows",
     "archive_snapshot",
+    "conform",
     "ensure_table",
     "materialize",
     "path_exists",
