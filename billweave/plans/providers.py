@@ -328,3 +328,21 @@ def update_provider_license(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "name", "tax_id", fit_width("license_no", 10).alias("license_no"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
     )
+
+
+SYNC_PROVIDER_REGISTRY_SQL = f"""WITH {PROVIDERS_CTE}, {_BASES_CTE}, unseen AS (
+    SELECT p.* FROM providers p WHERE NOT EXISTS (
+        SELECT 1 FROM provider_registry r
+        WHERE upper(rtrim(r.name, ' ')) = upper(rtrim(p.name, ' ')) AND upper(rtrim(r.address1, ' ')) = upper(rtrim(p.address1, ' '))
+          AND upper(rtrim(r.tax_id, ' ')) = upper(rtrim(p.tax_id, ' ')))
+), numbered AS (
+    SELECT *, (SELECT coalesce(max(id), 0) FROM provider_registry)
+              + row_number() OVER (ORDER BY name, address1, address2, city, state, zip, tax_id) AS id
+    FROM unseen
+)
+SELECT id, tax_id, name, last_name, first_name, address1, address2, city, state, zip, suffix, 0 AS is_new FROM provider_registry
+UNION ALL
+SELECT n.id, n.tax_id, n.name, NULL, NULL, n.address1, n.address2, n.city, n.state, n.zip,
+       right('000' || CAST(coalesce(b.base_suffix, 0) + row_number() OVER (PARTITION BY n.tax_id ORDER BY n.id) - 1 AS VARCHAR), 4),
+       1
+FROM numbered n LEFT JOIN bases b ON b.prefix = n.tax_id"""
