@@ -55,8 +55,12 @@ def archive(targets: TableSet, name: str, staged: DataFrame, run_id: str) -> int
     if history.where(F.col("run_id") == run_id).limit(1).count():
         raise ValueError(f"{name} already holds run {run_id!r}")
     tagged = staged.withColumn("run_id", F.lit(run_id))
-    path = targets.append(name, tagged)
-    return targets.spark.read.parquet(path).count()
+    return _rows(targets, targets.append(name, tagged))
+
+
+def _rows(targets: TableSet, path: str | None) -> int:
+    """Rows written to one staged path (read from the Parquet footers)."""
+    return 0 if path is None else targets.spark.read.parquet(path).count()
 
 
 def open_import_targets(spark: SparkSession, data_dir: str, root: str, staged_schemas: dict) -> TableSet:
@@ -80,7 +84,7 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     done = [n for n in targets.notes() if n == f"import run {cfg.run_id}"]
     if done:
         raise ValueError(f"import run {cfg.run_id!r} is already committed under {root}")
-    before = {n: targets.read(n, committed=True).count() for n in TARGETS}
+    added = {}
 
     # providers
     registry = sync_registry(
@@ -88,7 +92,8 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     )
     targets.replace("provider_registry", registry)
     new_registry = targets.read("provider_registry").where(F.col("is_new") == 1)
-    targets.append("provider", master_rows(new_registry, targets.read("provider")))
+    added["provider_registry"] = new_registry.count()
+    added["provider"] = _rows(targets, targets.append("provider", master_rows(new_registry, targets.read("provider"))))
 
     # bills
     bill = targets.read("bill")
@@ -98,12 +103,12 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
                        cfg.source_code, cfg.employer_id),
         f"{work}/header_enriched",
     )
-    register_batch(targets, cfg.batch)
+    added["import_batch"] = register_batch(targets, cfg.batch).count()
     new_headers = materialize(new_bill_headers(headers, bill, source_totals(detail), cfg), f"{work}/new_headers")
-    targets.append("bill", bill_rows(new_headers, cfg))
-    backfill_extensions(targets)
-    targets.append("bill_line", line_rows(new_headers, detail, targets.read("bill_line")))
-    targets.append("bill_note", note_rows(new_headers, cfg))
+    added["bill"] = _rows(targets, targets.append("bill", bill_rows(new_headers, cfg)))
+    added["bill_ext"] = backfill_extensions(targets).count()
+    added["bill_line"] = _rows(targets, targets.append("bill_line", line_rows(new_headers, detail, targets.read("bill_line"))))
+    added["bill_note"] = _rows(targets, targets.append("bill_note", note_rows(new_headers, cfg)))
 
     # reports and history
     reconciliation = reconcile_batch(source_allowed(src.lines, slicer), targets.read("bill"), targets.read("bill_line"), cfg.batch_id)
@@ -113,13 +118,12 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
         .select("ClaimID", "ClaimantFirstName", "ClaimantLastName", "ClaimantDateofInjury").distinct(),
         f"{work}/missing_claims",
     )
-    archive(targets, "header_history", header, cfg.run_id)
-    archive(targets, "detail_history", detail, cfg.run_id)
+    added["header_history"] = archive(targets, "header_history", header, cfg.run_id)
+    added["detail_history"] = archive(targets, "detail_history", detail, cfg.run_id)
 
-    after = {n: targets.read(n).count() for n in TARGETS}
     version = targets.commit(f"import run {cfg.run_id}")
-    added = spark.createDataFrame([(n, after[n] - before[n]) for n in TARGETS], "target string, rows_added bigint")
-    return ImportResult(added, missing, reconciliation, version)
+    report = spark.createDataFrame([(n, int(added[n])) for n in TARGETS], "target string, rows_added bigint")
+    return ImportResult(report, missing, reconciliation, version)
 
 
 def run_bill_import(spark: SparkSession, data_dir: str, cfg: ImportConfig | None = None, root: str | None = None) -> DataFrame:

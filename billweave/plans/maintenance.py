@@ -43,8 +43,7 @@ def register_batch(targets: TableSet, batch: dict) -> DataFrame:
     """Stage the batch row unless its id exists; returns the rows added (zero or one)."""
     new = register_once(targets.read("import_batch"), batch_row(targets.spark, batch))
     if new.limit(1).count():
-        targets.append("import_batch", new)
-        return new
+        return targets.spark.read.schema(SCHEMAS["import_batch"]).parquet(targets.append("import_batch", new))
     return new.limit(0)
 
 
