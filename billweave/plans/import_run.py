@@ -74,6 +74,8 @@ def open_import_targets(spark: SparkSession, data_dir: str, root: str, staged_sc
 def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig | None = None) -> ImportResult:
     """Run the import of ``data_dir``'s extract into the target tables under ``root``."""
     cfg = cfg or ImportConfig()
+    if f"import run {cfg.run_id}" in TableSet(spark, root).notes():
+        raise ValueError(f"import run {cfg.run_id!r} is already committed under {root}")
     src = ExtractSource(spark, data_dir, use_layout=True)
     slicer = src.slicer()
     work = f"{root.rstrip('/')}/_staging/{cfg.run_id}-{new_run_dir(spark, 'x').rsplit('-', 1)[1]}"
@@ -81,9 +83,6 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     detail = materialize(stage_detail(src.lines, slicer), f"{work}/detail")
     header = materialize(stage_header(src.lines, slicer), f"{work}/header")
     targets = open_import_targets(spark, data_dir, root, {"header_history": header.schema, "detail_history": detail.schema})
-    done = [n for n in targets.notes() if n == f"import run {cfg.run_id}"]
-    if done:
-        raise ValueError(f"import run {cfg.run_id!r} is already committed under {root}")
     added = {}
 
     # providers
