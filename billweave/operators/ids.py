@@ -2,15 +2,23 @@
 
 ``row_number()`` over an unpartitioned window runs on one task, and
 ``monotonically_increasing_id`` leaves gaps. ``number_rows`` range-partitions
-the rows on the ordering, sorts each partition, records every row's position
-inside its partition, writes that result once (range bounds are sampled, so
-they must not be recomputed), and then adds to each position the number of
-rows in earlier partitions. Only one count per partition reaches the driver.
+the rows on the ordering (with a hash of the whole row as a last tiebreaker,
+so equal keys of distinct rows still spread), sorts each partition, records
+every row's position inside its partition, writes that result once (range
+bounds are sampled, so they must not be recomputed), and then adds to each
+position the number of rows in earlier partitions. Only one count per
+partition reaches the driver.
 
 With ``group_by`` the numbering restarts per group. Groups may straddle
 partitions, so a hot group is still spread over many tasks: the offsets come
 from per-(partition, group) counts, of which there are at most one per group
 and partition.
+
+With ``weight``, each row stands for ``weight`` identical copies (for
+example a value and how often it occurs): its id is the first of the
+``weight`` consecutive ids the copies would get. Collapsing copies first
+keeps a value that repeats across a third of all rows from landing in one
+range partition.
 """
 
 from __future__ import annotations
@@ -20,7 +28,7 @@ from pyspark.sql import functions as F
 
 from billweave.operators.lineage import cut_lineage
 
-_PID, _POS = "_nr_pid", "_nr_pos"
+_PID, _POS, _W = "_nr_pid", "_nr_pos", "_nr_w"
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -29,18 +37,24 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _place(df: DataFrame, keys: list, partitions: int | None) -> DataFrame:
+def _place(df: DataFrame, keys: list, partitions: int | None, weight: str | None) -> DataFrame:
     n = _partitions(df, partitions)
-    placed = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_nr_tie")
+    ordered = keys + [F.col("_nr_tie")]
+    ranged = df.select("*", tiebreak).repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+    ranged = ranged.withColumn(_PID, F.spark_partition_id())
+    if weight is None:
+        placed = ranged.withColumn(_W, F.lit(1).cast("long")).withColumn(
+            _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
         )
-    )
-    return cut_lineage(placed, "numbering")
+    else:
+        # the running weight inside each range partition; the window's groups are
+        # the range partitions themselves, so each stays the size the sampler chose
+        before = Window.partitionBy(_PID).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
+        placed = ranged.withColumn(_W, F.col(weight).cast("long")).withColumn(
+            _POS, F.coalesce(F.sum(_W).over(before), F.lit(0)).cast("long")
+        )
+    return cut_lineage(placed.drop("_nr_tie"), "numbering")
 
 
 def number_rows(
@@ -51,21 +65,22 @@ def number_rows(
     step: int = 1,
     group_by: list | None = None,
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start + step * (rank - 1)`` where rank follows ``order_by``.
 
     ``order_by`` items are column names or sort ``Column``s (ascending puts
     NULLs first). Rows tied on the whole ordering get distinct, arbitrary but
     stable ranks. With ``group_by``, ranks restart at 1 in every group (NULL
-    keys form one group).
+    keys form one group). With ``weight``, a row counts as that many rows.
     """
     group_by = list(group_by or [])
-    keys = group_by + list(order_by)
-    placed = _place(df, keys, partitions)
-    base_cols = [c for c in placed.columns if c not in (_PID, _POS)]
+    keys = [F.col(c) if isinstance(c, str) else c for c in group_by + list(order_by)]
+    placed = _place(df, keys, partitions, weight)
+    base_cols = [c for c in placed.columns if c not in (_PID, _POS, _W)]
 
     if not group_by:
-        counts = {r[0]: r[1] for r in placed.groupBy(_PID).count().collect()}
+        counts = {r[0]: r[1] for r in placed.groupBy(_PID).agg(F.sum(_W)).collect()}
         offsets, running = [], 0
         for pid in range(max(counts, default=-1) + 1):
             offsets.append(running)
@@ -78,7 +93,7 @@ def number_rows(
 
     g = [f"_nr_g{i}" for i in range(len(group_by))]
     firsts = placed.groupBy(F.col(_PID).alias("_nr_p"), *[F.col(c).alias(a) for c, a in zip(group_by, g)]).agg(
-        F.min(_POS).alias("_nr_first"), F.count(F.lit(1)).alias("_nr_cnt")
+        F.min(_POS).alias("_nr_first"), F.sum(_W).alias("_nr_cnt")
     )
     before = Window.partitionBy(*g).orderBy("_nr_p").rowsBetween(Window.unboundedPreceding, -1)
     firsts = firsts.withColumn("_nr_before", F.coalesce(F.sum("_nr_cnt").over(before), F.lit(0)))

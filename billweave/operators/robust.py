@@ -1,9 +1,10 @@
 """Exact medians per group without gathering a group into one task.
 
-Values are ranked within their group by the distributed numbering operator
-(groups may span partitions); the median is the mean of the one or two
-middle ranks. A code holding a third of all lines is still ranked by many
-tasks.
+Values are first counted per (group, value) with a map-side combine, so a
+value repeated across a third of all rows becomes one weighted row. The
+distinct values are then ranked within their group by the distributed
+numbering operator, each standing for as many positions as its count; the
+median is the mean of the values at the one or two middle positions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,27 @@ from billweave.operators.ids import number_rows
 
 def group_medians(df: DataFrame, group_col: str, value_col: str, out: str) -> DataFrame:
     """``group_col, out, n``: the exact median of ``value_col`` per group (NULL values ignored)."""
-    values = df.where(F.col(value_col).isNotNull()).select(group_col, value_col)
-    ranked = number_rows(values, order_by=[value_col], id_col="_r", group_by=[group_col])
-    sizes = ranked.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
+    counted = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(group_col, value_col)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranked = number_rows(counted, order_by=[value_col], id_col="_first", group_by=[group_col], weight="_c")
+    sizes = ranked.groupBy(group_col).agg(F.sum("_c").alias("n"))
     with_n = ranked.join(sizes, group_col)
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
-    middle = with_n.where((F.col("_r") == lo) | (F.col("_r") == hi))
-    return middle.groupBy(group_col).agg(F.avg(value_col).alias(out), F.first("n").alias("n"))
+    last = F.col("_first") + F.col("_c") - 1
+
+    def holds(pos):
+        return (F.col("_first") <= pos) & (pos <= last)
+
+    middle = with_n.where(holds(lo) | holds(hi)).select(
+        group_col,
+        "n",
+        F.when(holds(lo), F.col(value_col)).alias("_lo"),
+        F.when(holds(hi), F.col(value_col)).alias("_hi"),
+    )
+    return middle.groupBy(group_col).agg(
+        ((F.max("_lo") + F.max("_hi")) / 2).alias(out), F.first("n").cast("long").alias("n")
+    )

@@ -166,3 +166,14 @@ def test_key_components_match_union_find(spark):
     rows = spark.createDataFrame([(i,) for i in range(n)], "id long")
     got = {r.id: (r.cluster_id, r.cluster_size) for r in key_components(spark.createDataFrame(edges, "id long, key string"), rows).collect()}
     assert got == want
+
+
+def test_weighted_numbering_and_tied_medians(spark):
+    # a third of the values are one tied value: the weighted ranking keeps it one row
+    vals = [("hot", 1.0)] * 150 + [("hot", float(i)) for i in range(300)] + [("odd", 2.0), ("odd", 9.0), ("odd", 4.0)]
+    got = {r[0]: (r[1], r[2]) for r in group_medians(spark.createDataFrame(vals, "g string, v double"), "g", "v", "m").collect()}
+    assert got["hot"][0] == pytest.approx(float(np.median([v for g, v in vals if g == "hot"])))
+    assert got["odd"] == (4.0, 3)
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2)], "k string, w long")
+    ids = {r.k: r.id for r in number_rows(df, order_by=["k"], id_col="id", weight="w").collect()}
+    assert ids == {"a": 1, "b": 4, "c": 5}
