@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from billweave.functions import text_key
 
 
-def distinct_by_key(df: DataFrame, columns: list[str], key: dict[str, Column] | None = None) -> DataFrame:
+def distinct_by_key(df: DataFrame, columns: list[str], key: dict[str, Column] | None = None, count_as: str | None = None) -> DataFrame:
     """One row per distinct key over ``columns``; the smallest original row survives.
 
     Text columns compare by ``text_key`` (case-insensitive, trailing spaces
@@ -31,6 +31,15 @@ def distinct_by_key(df: DataFrame, columns: list[str], key: dict[str, Column] |
         else:
             k = F.col(c)
         keys.append(k.alias(f"_dk{i}"))
-    survivor = F.min(F.struct(*[F.col(c) for c in columns])).alias("_row")
-    exact = df.select(*columns).distinct()
-    return exact.groupBy(*keys).agg(survivor).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    # the survivor struct carries the exact pre-aggregation's row count as a last
+    # field (it never decides: exact rows are distinct). Referencing it keeps the
+    # hash pre-aggregation in the plan, which a bare distinct under a
+    # duplicate-insensitive min would not survive, so the sort-based survivor
+    # pick runs over the distinct spellings only
+    survivor = F.min(F.struct(*[F.col(c) for c in columns], F.col("_dk_rows"))).alias("_row")
+    exact = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_dk_rows"))
+    out = exact.groupBy(*keys).agg(survivor, F.sum("_dk_rows").alias("_dk_total"))
+    cols = [F.col(f"_row.{c}").alias(c) for c in columns]
+    if count_as:
+        cols.append(F.col("_dk_total").cast("long").alias(count_as))
+    return out.select(*cols)

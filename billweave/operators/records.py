@@ -83,17 +83,31 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
-    """Per file, lines landed more than once, the extra rows and copies that disagree."""
-    null_marker = F.lit("\u0000<null>")
+    """Per file, lines landed more than once, the extra rows and copies that disagree.
+
+    Copies are compared through two independent 64- and 32-bit hashes of the
+    value, kept as minimum and maximum per line, so the aggregation carries a
+    few fixed-width numbers per line instead of the record text. Copies that
+    differ show different hashes except with probability about 2^-96; a NULL
+    next to a value is told apart by counting NULLs.
+    """
+    v = F.col("value")
     per_line = lines.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.countDistinct(F.coalesce(F.col("value"), null_marker)).alias("_values"),
+        F.count(v).alias("_filled"),
+        F.min(F.xxhash64(v)).alias("_x0"), F.max(F.xxhash64(v)).alias("_x1"),
+        F.min(F.hash(v)).alias("_h0"), F.max(F.hash(v)).alias("_h1"),
+    )
+    differs = (
+        ((F.col("_filled") > 0) & (F.col("_filled") < F.col("_rows")))
+        | (F.col("_x0") != F.col("_x1"))
+        | (F.col("_h0") != F.col("_h1"))
     )
     repeated = per_line.where(F.col("_rows") > 1)
     return repeated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_lines"),
         F.sum(F.col("_rows") - 1).cast("long").alias("extra_rows"),
-        F.count(F.when(F.col("_values") > 1, 1)).alias("conflicting_lines"),
+        F.count(F.when(differs, 1)).alias("conflicting_lines"),
     )
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_LIMIT = 100_000
+
+
 def _misra_gries(column: str, k: int):
     def summarize(batches):
         summary = pd.Series(dtype="int64")
@@ -45,7 +48,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None
     total = values.count()
     if total == 0:
         return values.select(column, F.lit(0).cast("long").alias("records"), F.lit(0.0).alias("share")).limit(0)
-    exact = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(
+    # at most k candidates per partition; broadcast them only when they are few
+    if candidates.limit(BROADCAST_LIMIT + 1).count() <= BROADCAST_LIMIT:
+        candidates = F.broadcast(candidates)
+    exact = values.join(candidates, column, "left_semi").groupBy(column).agg(
         F.count(F.lit(1)).alias("records")
     )
     return exact.where(F.col("records") >= F.lit(share * total)).withColumn(

@@ -177,3 +177,11 @@ def test_weighted_numbering_and_tied_medians(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2)], "k string, w long")
     ids = {r.k: r.id for r in number_rows(df, order_by=["k"], id_col="id", weight="w").collect()}
     assert ids == {"a": 1, "b": 4, "c": 5}
+
+
+def test_redelivered_lines_tell_conflicting_copies(spark):
+    # made-up landed lines: exact copies, a conflicting copy and a NULL next to a value
+    rows = [("f", 1, "A"), ("f", 1, "A"), ("f", 2, "A"), ("f", 2, "B"), ("f", 3, None), ("f", 3, "C"),
+            ("f", 4, None), ("f", 4, None), ("g", 1, "x")]
+    got = [tuple(r) for r in redelivered_lines(spark.createDataFrame(rows, "source_file string, line_no bigint, value string")).collect()]
+    assert got == [("f", 4, 4, 2)]
