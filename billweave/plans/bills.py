@@ -371,3 +371,39 @@ SELECT CAST(bill_id AS BIGINT) AS id, TIMESTAMP '2025-03-03 06:00:00' AS date, C
        'BillType: ' || coalesce(BillTypeCode, '') || chr(13) || chr(10) || 'PPO Network: ' || coalesce(PPOID, '') AS notes,
        'imp_svc' AS uuid
 FROM new_headers"""
+
+
+COMPARED_BILL_COLUMNS = [
+    "claim_id", "client_received_date", "date_inserted", "total_charges", "total_allowed", "service_from",
+    "service_to", "provider", "source_claim_number", "source_provider_name", "source_provider_address",
+    "source_provider_city", "source_provider_state", "source_provider_zip", "reviewed_state",
+]
+
+
+def reloaded_bill_differences(spark: SparkSession, data_dir: str, cfg: ImportConfig | None = None) -> DataFrame:
+    """For bills already loaded whose account reappears in the extract, the columns that would now differ.
+
+    Each such header is rebuilt as the import would build it (claim resolved,
+    totals from its records) and compared column by column with the loaded
+    bill of the same account (case and trailing spaces ignored). A NULL on one
+    side and a value on the other counts as a change. One row per changed
+    column, values shown as text.
+    """
+    cfg = cfg or ImportConfig()
+    st = Staged(spark, data_dir, cfg)
+    rebuilt = bill_rows(st.headers.join(st.totals, "BillID", "inner"), cfg)
+    rebuilt = rebuilt.select(text_key("account_number").alias("_acct"), *[F.col(c).alias(f"x_{c}") for c in COMPARED_BILL_COLUMNS])
+    loaded = st.bill.select("id", "account_number", text_key("account_number").alias("_acct"),
+                            *[F.col(c).alias(f"b_{c}") for c in COMPARED_BILL_COLUMNS])
+    joined = loaded.join(rebuilt, "_acct", "inner")
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"b_{c}").cast("string").alias("loaded_value"),
+            F.col(f"x_{c}").cast("string").alias("extract_value"),
+            (~F.col(f"b_{c}").eqNullSafe(F.col(f"x_{c}"))).alias("_changed"),
+        )
+        for c in COMPARED_BILL_COLUMNS
+    ])
+    out = joined.select("id", "account_number", F.inline(cells)).where("_changed")
+    return out.select("id", "account_number", "column_name", "loaded_value", "extract_value")

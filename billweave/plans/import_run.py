@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billweave.operators.ids import next_id_seed
+from billweave.operators.audit import duplicate_keys
 from billweave.plans.audits import reconcile_batch, source_allowed
 from billweave.plans.bills import ImportConfig, Staged, assign_ids, bill_rows, line_rows, new_bill_headers, note_rows, source_totals
 from billweave.plans.claims import resolve_claims
@@ -47,6 +47,7 @@ class ImportResult:
     missing_claims: DataFrame
     reconciliation: DataFrame
     version: int
+    key_collisions: DataFrame | None = None
 
 
 def archive(targets: TableSet, name: str, staged: DataFrame, run_id: str) -> int:
@@ -104,13 +105,19 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     )
     added["import_batch"] = register_batch(targets, cfg.batch).count()
     new_headers = materialize(new_bill_headers(headers, bill, source_totals(detail), cfg), f"{work}/new_headers")
+    if not cfg.allow_repeated_bills:
+        repeated = duplicate_keys(new_headers, F.col("BillID"), "bill_id").limit(5).collect()
+        if repeated:
+            raise ValueError(f"{len(repeated)}+ bill numbers have conflicting headers; set allow_repeated_bills to load them")
     added["bill"] = _rows(targets, targets.append("bill", bill_rows(new_headers, cfg)))
     added["bill_ext"] = backfill_extensions(targets).count()
     added["bill_line"] = _rows(targets, targets.append("bill_line", line_rows(new_headers, detail, targets.read("bill_line"))))
     added["bill_note"] = _rows(targets, targets.append("bill_note", note_rows(new_headers, cfg)))
 
     # reports and history
-    reconciliation = reconcile_batch(source_allowed(src.lines, slicer), targets.read("bill"), targets.read("bill_line"), cfg.batch_id)
+    reconciliation = reconcile_batch(
+        source_allowed(src.lines, slicer), targets.read("bill"), targets.read("bill_line"), cfg.batch_id, sort=True
+    )
     reconciliation = materialize(reconciliation, f"{work}/reconciliation")
     missing = materialize(
         headers.where(F.col("missing_data"))
@@ -120,9 +127,13 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     added["header_history"] = archive(targets, "header_history", header, cfg.run_id)
     added["detail_history"] = archive(targets, "detail_history", detail, cfg.run_id)
 
+    collisions = materialize(
+        duplicate_keys(targets.read("provider"), F.trim("tax_id"), "id").withColumnRenamed("_shown", "tax_id"),
+        f"{work}/provider_key_collisions",
+    )
     version = targets.commit(f"import run {cfg.run_id}")
     report = spark.createDataFrame([(n, int(added[n])) for n in TARGETS], "target string, rows_added bigint")
-    return ImportResult(report, missing, reconciliation, version)
+    return ImportResult(report, missing, reconciliation, version, collisions)
 
 
 def run_bill_import(spark: SparkSession, data_dir: str, cfg: ImportConfig | None = None, root: str | None = None) -> DataFrame:

@@ -185,3 +185,13 @@ def test_redelivered_lines_tell_conflicting_copies(spark):
             ("f", 4, None), ("f", 4, None), ("g", 1, "x")]
     got = [tuple(r) for r in redelivered_lines(spark.createDataFrame(rows, "source_file string, line_no bigint, value string")).collect()]
     assert got == [("f", 4, 4, 2)]
+
+
+def test_diff_tables_reports_changed_columns_only(spark):
+    from billweave.operators.audit import diff_tables, preview
+
+    old = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, None, 30)], "id int, s string, n int")
+    new = spark.createDataFrame([(1, "a", 11), (2, "b", 20), (3, "c", 30), (4, "d", 40)], "id int, s string, n int")
+    got = [tuple(r) for r in diff_tables(old, new, ["id"], ["s", "n"]).collect()]
+    assert got == [(1, "a", 10, "a", 11)]  # NULL against a value is not reported
+    assert [r.id for r in preview(new, 2, order_by=["id"]).collect()] == [1, 2]

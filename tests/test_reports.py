@@ -98,3 +98,15 @@ def test_pricing_model_beats_a_constant_ratio_on_held_out_lines(spark, sf001):
     )
     err, base = scored.agg(F.avg("err"), F.avg("base")).first()
     assert err < base
+
+
+def test_reloaded_bill_differences_show_loaded_values(spark, sf001):
+    from billweave.plans import bills
+
+    got = bills.reloaded_bill_differences(spark, sf001).collect()
+    loaded = {r.id: r for r in read_table(spark, sf001, "bill").collect()}
+    assert got, "some reloaded bills differ"
+    for r in got:
+        value = getattr(loaded[r.id], r.column_name)
+        assert (None if value is None else str(value)) == r.loaded_value
+        assert r.loaded_value != r.extract_value
