@@ -25,11 +25,11 @@ from billweave.functions import (
     to_integer,
 )
 from billweave.operators.ids import next_id_after, next_id_seed, number_rows, sort_key
-from billweave.operators.lookups import not_in, with_parent
+from billweave.operators.lookups import not_in
 from billweave.plans.claims import EMPLOYER_ID, SOURCE_CODE, resolve_claims
 from billweave.plans.maintenance import IMPORT_BATCH, open_targets
-from billweave.plans.reference_sql import claim_lookup_cte, header_ctes, totals_cte
-from billweave.plans.staging import DETAIL_COLUMNS, HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
+from billweave.plans.reference_sql import header_ctes, totals_cte
+from billweave.plans.staging import HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
 from billweave.sources import SCHEMAS, read_table
 
 MONEY = "decimal(19,4)"

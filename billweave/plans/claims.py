@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from billweave.functions import text_key
 from billweave.operators.lookups import resolve_by_key, text_equals
-from billweave.plans.staging import ExtractSource, HEADER_COLUMNS, bill_totals, header_projection, stage_header
-from billweave.sources import materialize, read_table, table_path
+from billweave.plans.staging import (
+    ExtractSource,
+    HEADER_COLUMNS,
+    bill_totals,
+    header_projection,
+    stage_header,
+)
+from billweave.sources import materialize, read_table
 from billweave.session import new_run_dir
 
 SOURCE_CODE = "EDIWCA"

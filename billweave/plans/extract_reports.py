@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billweave.functions import fit_width, parse_date, strip_chars, text_key, to_amount
+from billweave.functions import fit_width, parse_date, strip_chars
 from billweave.operators.records import (
-    is_record,
     line_counts,
     project_records,
     record_text_key,
     redelivered_lines,
 )
 from billweave.operators.sketches import heavy_hitters
-from billweave.plans.reference_sql import RECORDS_CTE, amount, header_ctes, sl, totals_cte, valid_date
-from billweave.plans.staging import ExtractSource, HEADER_COLUMNS, bill_totals, header_projection, stage_header
+from billweave.plans.reference_sql import (
+    RECORDS_CTE,
+    amount,
+    header_ctes,
+    sl,
+    totals_cte,
+    valid_date,
+)
+from billweave.plans.staging import ExtractSource, bill_totals, stage_header
 from billweave.sources import read_table
 
 WIDE = "decimal(29,4)"

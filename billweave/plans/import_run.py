@@ -22,10 +22,23 @@ from pyspark.sql import types as T
 
 from billweave.operators.audit import duplicate_keys
 from billweave.plans.audits import reconcile_batch, source_allowed
-from billweave.plans.bills import ImportConfig, Staged, assign_ids, bill_rows, line_rows, new_bill_headers, note_rows, source_totals
+from billweave.plans.bills import (
+    ImportConfig,
+    assign_ids,
+    bill_rows,
+    line_rows,
+    new_bill_headers,
+    note_rows,
+    source_totals,
+)
 from billweave.plans.claims import resolve_claims
 from billweave.plans.maintenance import backfill_extensions, register_batch
-from billweave.plans.providers import distinct_providers, header_providers, master_rows, sync_registry
+from billweave.plans.providers import (
+    distinct_providers,
+    header_providers,
+    master_rows,
+    sync_registry,
+)
 from billweave.plans.staging import ExtractSource, stage_detail, stage_header
 from billweave.session import new_run_dir
 from billweave.sources import SCHEMAS, TableSet, materialize

@@ -1,9 +1,7 @@
 """Jobs without a plain-SQL statement: brute-force comparisons and bounds."""
 
-import os
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from billweave.plans import extract_reports, parsing, pricing, providers

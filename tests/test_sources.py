@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from billweave.plans import import_run
 from billweave.plans.bills import ImportConfig
