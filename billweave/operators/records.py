@@ -112,6 +112,11 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_text_key(value="value") -> Column:
-    """Record text with trailing spaces and a final carriage return ignored."""
+    """Record text with trailing spaces and a final carriage return ignored.
+
+    Only records that end in a carriage return pay for the cut; no regular
+    expression runs over the record.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.rtrim(F.regexp_replace(F.rtrim(v), "\r$", ""))
+    trimmed = F.rtrim(v)
+    return F.when(trimmed.endswith("\r"), F.rtrim(F.left(trimmed, F.length(trimmed) - 1))).otherwise(trimmed)

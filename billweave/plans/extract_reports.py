@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billweave.functions import fit_width, parse_date, strip_chars
 from billweave.operators.records import (
+    LINE_KEY,
     line_counts,
     project_records,
     record_text_key,
@@ -48,24 +49,25 @@ FROM lines GROUP BY source_file"""
 def duplicate_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record texts on two or more lines (trailing spaces and a final carriage return ignored).
 
-    Texts are first grouped by a SHA-256 digest, so only 32 bytes per record
-    cross the shuffle; the few records whose digest repeats are then grouped
-    by their full text, which keeps the result exact.
+    Lines are first de-duplicated and grouped by a SHA-256 digest of their
+    text, so only 32 bytes per record cross those shuffles. Only records whose
+    digest repeats are read again with their full text and grouped by it,
+    which keeps the result exact.
     """
     src = ExtractSource(spark, data_dir)
     s = src.slicer()
+    digest = F.sha2(record_text_key(), 256).alias("_digest")
     recs = project_records(
         src.lines,
-        [
-            record_text_key().alias("_text"),
-            s.raw("BillID").alias("bill_number"),
-            s.raw("BillIDSequenceID").alias("sequence_id"),
-        ],
+        [digest, s.raw("BillID").alias("bill_number"), s.raw("BillIDSequenceID").alias("sequence_id")],
         keep_key=True,
-    ).withColumn("_digest", F.sha2("_text", 256))
+    )
     repeated = recs.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
-    candidates = recs.join(repeated, "_digest", "left_semi")
-    grouped = candidates.groupBy("_digest", "_text").agg(
+    candidates = project_records(src.lines, [digest, record_text_key().alias("_text")], keep_key=True).join(
+        repeated, "_digest", "left_semi"
+    )
+    texts = candidates.join(recs, [*LINE_KEY, "_digest"])
+    grouped = texts.groupBy("_digest", "_text").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.min(F.struct("source_file", "line_no", "bill_number", "sequence_id")).alias("_first"),
     )
