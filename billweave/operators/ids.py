@@ -24,6 +24,7 @@ range partition.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from billweave.operators.lineage import cut_lineage
@@ -41,7 +42,17 @@ def _place(df: DataFrame, keys: list, partitions: int | None, weight: str | None
     n = _partitions(df, partitions)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_nr_tie")
     ordered = keys + [F.col("_nr_tie")]
-    ranged = df.select("*", tiebreak).repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+    # range bounds are sampled by a job of their own; keeping the input between
+    # that job and the shuffle saves computing it twice
+    source = df.select("*", tiebreak).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_placed(source, ordered, n, weight)
+    finally:
+        source.unpersist()
+
+
+def _write_placed(source: DataFrame, ordered: list, n: int, weight: str | None) -> DataFrame:
+    ranged = source.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     if weight is None:
         placed = ranged.withColumn(_W, F.lit(1).cast("long")).withColumn(
