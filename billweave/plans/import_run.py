@@ -5,6 +5,10 @@ publish new providers, assign bill ids, resolve claims, register the batch,
 load bills, backfill extension stubs, load lines and notes for the bills just
 added, reconcile the batch, and archive this run's staging as history.
 
+The record text is parsed once: every detail and header column of every
+record is written as one staging table, and detail, headers, providers and
+source totals all derive from it.
+
 Every target lives in one ``TableSet``: all writes go to fresh paths and one
 commit publishes them together, so a run that stops midway changes nothing
 and simply runs again. A run id that was already committed is not applied a
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billweave.operators.audit import duplicate_keys
-from billweave.plans.audits import reconcile_batch, source_allowed
+from billweave.plans.audits import reconcile_batch, source_allowed_from_detail
 from billweave.plans.bills import (
     ImportConfig,
     assign_ids,
@@ -33,13 +37,15 @@ from billweave.plans.bills import (
 )
 from billweave.plans.claims import resolve_claims
 from billweave.plans.maintenance import backfill_extensions, register_batch
-from billweave.plans.providers import (
-    distinct_providers,
-    header_providers,
-    master_rows,
-    sync_registry,
+from billweave.plans.providers import distinct_providers, master_rows, providers_from_records, sync_registry
+from billweave.plans.staging import (
+    ExtractSource,
+    detail_from_records,
+    header_from_records,
+    stage_detail,
+    stage_header,
+    stage_records,
 )
-from billweave.plans.staging import ExtractSource, stage_detail, stage_header
 from billweave.session import new_run_dir
 from billweave.sources import SCHEMAS, TableSet, materialize
 
@@ -94,14 +100,15 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
     slicer = src.slicer()
     work = f"{root.rstrip('/')}/_staging/{cfg.run_id}-{new_run_dir(spark, 'x').rsplit('-', 1)[1]}"
 
-    detail = materialize(stage_detail(src.lines, slicer), f"{work}/detail")
-    header = materialize(stage_header(src.lines, slicer), f"{work}/header")
+    records = materialize(stage_records(src.lines, slicer), f"{work}/records")
+    detail = detail_from_records(records)
+    header = materialize(header_from_records(records), f"{work}/header")
     targets = open_import_targets(spark, data_dir, root, {"header_history": header.schema, "detail_history": detail.schema})
     added = {}
 
     # providers
     registry = sync_registry(
-        distinct_providers(header_providers(src.lines, slicer)), targets.read("provider_registry"), targets.read("provider")
+        distinct_providers(providers_from_records(records)), targets.read("provider_registry"), targets.read("provider")
     )
     targets.replace("provider_registry", registry)
     new_registry = targets.read("provider_registry").where(F.col("is_new") == 1)
@@ -129,7 +136,7 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
 
     # reports and history
     reconciliation = reconcile_batch(
-        source_allowed(src.lines, slicer), targets.read("bill"), targets.read("bill_line"), cfg.batch_id, sort=True
+        source_allowed_from_detail(detail), targets.read("bill"), targets.read("bill_line"), cfg.batch_id, sort=True
     )
     reconciliation = materialize(reconciliation, f"{work}/reconciliation")
     missing = materialize(

@@ -42,6 +42,19 @@ def header_providers(lines: DataFrame, slicer) -> DataFrame:
     return project_records(lines, cols, keep_key=False)
 
 
+def providers_from_records(records: DataFrame) -> DataFrame:
+    """The seven registry columns from staged record columns (one row per record)."""
+    return records.select(
+        fit_width(compose_text("ProviderFirstName", F.lit(" "), "ProviderLastName"), 100).alias("name"),
+        fit_width("ProviderAddress1", 50).alias("address1"),
+        fit_width("ProviderAddress2", 50).alias("address2"),
+        fit_width("ProviderCity", 15).alias("city"),
+        fit_width("ProviderState", 2).alias("state"),
+        fit_width("ProviderZipCode", 5).alias("zip"),
+        fit_width("ProviderTaxID", 9).alias("tax_id"),
+    )
+
+
 def distinct_providers(providers: DataFrame) -> DataFrame:
     """One row per provider under the case- and trailing-space-blind comparison."""
     return distinct_by_key(providers, PROVIDER_COLUMNS)

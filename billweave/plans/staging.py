@@ -140,6 +140,26 @@ def stage_header(lines: DataFrame, slicer: Slicer) -> DataFrame:
     return distinct_by_key(rows, HEADER_COLUMNS)
 
 
+RECORD_COLUMNS = DETAIL_COLUMNS + [c for c in HEADER_COLUMNS if c not in DETAIL_COLUMNS]
+
+
+def stage_records(lines: DataFrame, slicer: Slicer) -> DataFrame:
+    """Every detail and header column of every record, with its line key: the one parse of the text.
+
+    Detail, headers, providers and totals can all be derived from this frame,
+    so a job that needs several of them reads the record text once.
+    """
+    return project_records(lines, [slicer.column(c).alias(c) for c in RECORD_COLUMNS], keep_key=True)
+
+
+def detail_from_records(records: DataFrame) -> DataFrame:
+    return records.select(*DETAIL_COLUMNS)
+
+
+def header_from_records(records: DataFrame) -> DataFrame:
+    return distinct_by_key(records.select(*HEADER_COLUMNS), HEADER_COLUMNS)
+
+
 def bill_totals(lines: DataFrame, slicer: Slicer, type_: str = "decimal(19,4)") -> DataFrame:
     """Per bill number: record count and summed charges and allowed (unreadable amounts skipped)."""
     records = project_records(
