@@ -78,6 +78,7 @@ def test_reason_codes_keep_commas(spark):
 
 
 def test_amounts(spark):
+    # made-up amount texts, malformed ones included on purpose
     rows = ["+00000123.45", "-00000123.45", "", "123.45-", "$1,204.50", "0000012O.00", ".5", "7."]
     got = values(spark, rows, to_amount("s"))
     assert got == [Decimal("123.4500"), Decimal("-123.4500"), Decimal("0.0000"), None, None, None,
