@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billweave.operators.lineage import cut_lineage
+
 
 BROADCAST_LIMIT = 100_000
 
@@ -22,14 +24,18 @@ BROADCAST_LIMIT = 100_000
 def _misra_gries(column: str, k: int):
     def summarize(batches):
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             counts = pdf[column].value_counts(dropna=False)
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({column: summary.index.astype(object), "_mg": summary.values})
+        out = pd.DataFrame({column: summary.index.astype(object), "_mg": summary.values.astype("int64"), "_rows": 0})
+        # one extra row carries the partition's row count
+        total = pd.DataFrame({column: [None], "_mg": [0], "_rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
 
     return summarize
 
@@ -38,22 +44,23 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None
     """Values of ``column`` holding at least ``share`` of the rows, with exact counts.
 
     Returns ``column, records, share`` where ``share = records / N`` as a double.
+    The input column is written once, so the summary pass and the exact
+    recount read that copy instead of recomputing the input.
     """
     if not 0 < share <= 1:
         raise ValueError("share must lie in (0, 1]")
     k = k or max(1, int(2 / share))
-    values = df.select(column)
-    schema = f"{column} string, _mg long"
-    candidates = values.mapInPandas(_misra_gries(column, k), schema).select(column).distinct()
-    total = values.count()
+    values = cut_lineage(df.select(column), "heavy_input")
+    schema = f"{column} string, _mg long, _rows long"
+    summary = cut_lineage(values.mapInPandas(_misra_gries(column, k), schema), "heavy_summary")
+    total = summary.agg(F.sum("_rows")).first()[0] or 0
     if total == 0:
         return values.select(column, F.lit(0).cast("long").alias("records"), F.lit(0.0).alias("share")).limit(0)
+    candidates = summary.where(F.col("_mg") > 0).select(column).distinct()
     # at most k candidates per partition; broadcast them only when they are few
     if candidates.limit(BROADCAST_LIMIT + 1).count() <= BROADCAST_LIMIT:
         candidates = F.broadcast(candidates)
-    exact = values.join(candidates, column, "left_semi").groupBy(column).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    exact = values.join(candidates, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("records"))
     return exact.where(F.col("records") >= F.lit(share * total)).withColumn(
         "share", F.col("records") / F.lit(float(total))
     )
