@@ -27,7 +27,7 @@ def is_valid_date_text(c) -> Column:
     c = as_col(c)
     return (
         c.rlike("^[0-9]{8}$")
-        & (F.substring(c, 1, 4).cast("int") >= MIN_YEAR)
+        & (F.substring(c, 1, 4).try_cast("int") >= MIN_YEAR)
         & F.try_to_date(c, "yyyyMMdd").isNotNull()
     )
 

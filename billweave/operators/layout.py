@@ -34,7 +34,7 @@ class Field:
 
 
 def _offset(c: str):
-    return F.trim(F.col(c)).cast("int")
+    return F.trim(F.col(c)).try_cast("int")
 
 
 def typed_layout(layout: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,10 @@ WAREHOUSE_CONF = "spark.billweave.warehouse"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, activated for ``DataFrame.checkpoint``.
 
-    It is taken from the context or from ``spark.checkpoint.dir``; the library
-    never invents a machine-local folder.
+    It is taken from the context or from ``spark.checkpoint.dir``. On a cluster
+    an unset folder is an error: a machine-local folder would not survive the
+    loss of an executor. Only a local-mode session, where driver and
+    executors share one machine, gets a fresh temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,9 +24,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="billweave-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
