@@ -38,3 +38,12 @@ def test_purge_removes_the_batch_from_every_table(spark, sf001):
     assert after.read("bill").where(F.col("batch_id") == -7).count() == 0
     assert after.read("import_batch").where(F.col("id") == -7).count() == 0
     assert removed["bill"] > 0
+
+
+def test_batch_registers_once(spark, sf001):
+    targets = maintenance.open_targets(spark, sf001, "register", _root())
+    batch = dict(maintenance.IMPORT_BATCH, id=-99)
+    assert maintenance.register_batch(targets, batch).count() == 1
+    targets.commit()
+    assert maintenance.register_batch(targets, batch).count() == 0
+    assert targets.read("import_batch").where(F.col("id") == -99).count() == 1
