@@ -28,7 +28,7 @@ from billweave.operators.ids import next_id_after, next_id_seed, number_rows, so
 from billweave.operators.lookups import not_in
 from billweave.plans.claims import EMPLOYER_ID, SOURCE_CODE, resolve_claims
 from billweave.plans.maintenance import IMPORT_BATCH, open_targets
-from billweave.plans.reference_sql import header_ctes, totals_cte
+from billweave.plans.plain_sql import header_ctes, totals_cte
 from billweave.plans.staging import HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
 from billweave.sources import SCHEMAS, read_table
 
@@ -335,7 +335,7 @@ def _detail_sql_cte():
 
 
 def _amount_sql(c):
-    from billweave.plans.reference_sql import amount
+    from billweave.plans.plain_sql import amount
 
     return amount(c)
 

@@ -117,7 +117,7 @@ def client_by_source_code(spark: SparkSession, data_dir: str, source_code: str =
 
 
 def _sql():
-    from billweave.plans.reference_sql import claim_lookup_cte, header_ctes, totals_cte
+    from billweave.plans.plain_sql import claim_lookup_cte, header_ctes, totals_cte
 
     return header_ctes(), claim_lookup_cte(), totals_cte()
 

@@ -14,7 +14,7 @@ from billweave.operators.records import (
     redelivered_lines,
 )
 from billweave.operators.sketches import heavy_hitters
-from billweave.plans.reference_sql import (
+from billweave.plans.plain_sql import (
     RECORDS_CTE,
     amount,
     header_ctes,

@@ -16,7 +16,7 @@ from billweave.operators.dedup import distinct_by_key
 from billweave.operators.graph import key_components
 from billweave.operators.ids import next_id_after, number_rows, sort_key
 from billweave.operators.records import project_records
-from billweave.plans.reference_sql import RECORDS_CTE, sl
+from billweave.plans.plain_sql import RECORDS_CTE, sl
 from billweave.plans.staging import ExtractSource
 from billweave.session import new_run_dir
 from billweave.sources import TableSet, read_table

@@ -65,5 +65,5 @@ def start_detail_stream(spark: SparkSession, landing: str, output: str, checkpoi
 
 
 def read_staged_stream(spark: SparkSession, output: str) -> DataFrame:
-    """The staged lines written so far, in the contract's column order."""
+    """The staged lines written so far: line key first, then the staged columns."""
     return spark.read.parquet(output).select("source_file", "line_no", *STREAM_COLUMNS)
