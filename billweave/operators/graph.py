@@ -31,12 +31,19 @@ def key_components(edges: DataFrame, rows: DataFrame, id_col: str = "id", key_co
     for _ in range(MAX_ROUNDS):
         key_labels = edges.join(labels, id_col).groupBy(key_col).agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_labels, key_col).groupBy(id_col).agg(F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, id_col, "left").select(
+        stepped = labels.join(proposed, id_col, "left").select(
             id_col,
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
+            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_changed"),
         )
-        updated = cut_lineage(updated, "labels")
+        stepped = cut_lineage(stepped, "labels")
+        hop = stepped.select(F.col(id_col).alias("_via"), F.col("label").alias("_via_label"))
+        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            id_col,
+            F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_via_label") < F.col("label"), F.lit(False))).alias("_changed"),
+        )
+        updated = cut_lineage(jumped, "labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select(id_col, "label")
         if not changed:

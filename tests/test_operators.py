@@ -195,3 +195,11 @@ def test_diff_tables_reports_changed_columns_only(spark):
     got = [tuple(r) for r in diff_tables(old, new, ["id"], ["s", "n"]).collect()]
     assert got == [(1, "a", 10, "a", 11)]  # NULL against a value is not reported
     assert [r.id for r in preview(new, 2, order_by=["id"]).collect()] == [1, 2]
+
+
+def test_key_components_on_a_long_chain(spark):
+    n = 80
+    edges = [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)]
+    rows = spark.createDataFrame([(i,) for i in range(n)] + [(500,)], "id long")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in key_components(spark.createDataFrame(edges, "id long, key string"), rows).collect()}
+    assert got == {**{i: (0, n) for i in range(n)}, 500: (500, 1)}
