@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions import compose_text, fit_width, format_suffix, space_key, strip_chars, text_key
+from billweave.operators.audit import missing_values
 from billweave.operators.dedup import distinct_by_key
 from billweave.operators.graph import key_components
 from billweave.operators.ids import next_id_after, number_rows, sort_key
@@ -246,8 +247,8 @@ FROM provider_registry WHERE is_new = 1"""
 def providers_missing_tax_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry providers that lack a suffix or a usable tax id."""
     r = read_table(spark, data_dir, "provider_registry")
-    missing_suffix = F.col("suffix").isNull()
-    missing_tax = F.col("tax_id").isNull() | (F.trim("tax_id") == "")
+    missing_suffix = missing_values(r, "suffix")
+    missing_tax = missing_values(r, "tax_id", blank=True)
     return r.where(missing_suffix | missing_tax).select(
         "id", "name", "tax_id", missing_suffix.alias("missing_suffix"), missing_tax.alias("missing_tax_id")
     )

@@ -7,7 +7,7 @@ import pytest
 
 from billweave.plans import import_run
 from billweave.plans.bills import ImportConfig
-from billweave.sources import SCHEMAS, TableSet, archive_snapshot, read_text_extract
+from billweave.sources import SCHEMAS, TableSet, append_rows, archive_snapshot, ensure_table, read_text_extract
 
 
 def _scratch():
@@ -75,3 +75,14 @@ def test_an_interrupted_import_restarts_to_the_same_tables(spark, sf0001, monkey
         a = TableSet(spark, root).read(name)
         b = TableSet(spark, clean_root).read(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_ensure_and_append_keep_the_schema(spark):
+    path = _scratch() + "/bill_ext_like"
+    first = ensure_table(spark, path, SCHEMAS["import_batch"])
+    assert first.count() == 0 and first.schema == SCHEMAS["import_batch"]
+    append_rows(spark.createDataFrame([(-5, "note")], "id long, document_reference string"), path,
+                SCHEMAS["import_batch"], defaults={"status": 99})
+    ensure_table(spark, path, SCHEMAS["import_batch"])  # opening again leaves the rows alone
+    rows = spark.read.schema(SCHEMAS["import_batch"]).parquet(path).collect()
+    assert [tuple(r) for r in rows] == [(-5, None, None, 99, "note")]
