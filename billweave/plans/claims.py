@@ -144,3 +144,18 @@ WHERE upper(rtrim(source_code, ' ')) = 'EDIWCA' AND employer_id = 7
 GROUP BY 1 HAVING count(*) >= 2"""
 
 CLIENT_BY_SOURCE_CODE_SQL = """SELECT * FROM edi_client WHERE upper(rtrim(source_code, ' ')) = 'EDIWCA'"""
+
+CLAIM_MATCH_RATE_BY_FILE_SQL = f"""WITH {_H}, {_C}, per_file AS (
+    SELECT DISTINCT source_file, BillIDDate, upper(ClaimID) AS claim, upper(BillID), upper(ICD9code1), upper(ICD9code2),
+           upper(ICD9code3), upper(ICD9code4), upper(PPOID), DateBilled, DateReceived1, DatePaid, upper(ProviderID),
+           upper(ProviderTaxID), upper(ProviderLastName), upper(ProviderFirstName), upper(ProviderMI),
+           upper(ProviderAddress1), upper(ProviderAddress2), upper(ProviderCity), upper(ProviderState),
+           upper(ProviderZipCode), upper(ReviewStateClaim), upper(AdjustmentReasonCode), upper(DRGCode), AdmissionDate,
+           BOSDate, EOSDate, upper(BillTypeCode), form_type, upper(DischargeStatus), upper(PatientAccountID),
+           upper(ClaimantLastName), upper(ClaimantFirstName), ClaimantDateofInjury, ClaimantDateofBirth
+    FROM proj
+)
+SELECT source_file, count(*) AS headers, count(c.claim_id) AS resolved, count(*) - count(c.claim_id) AS held,
+       count(c.claim_id) / count(*) AS match_rate
+FROM per_file p LEFT JOIN claim_lookup c ON rtrim(p.claim, ' ') = c.claim_key
+GROUP BY source_file"""

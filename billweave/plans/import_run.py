@@ -187,3 +187,28 @@ def archive_staging_snapshot(spark: SparkSession, data_dir: str, run_id: str = "
     ]
     ts.commit(f"archive {run_id}")
     return spark.createDataFrame(counts, "target string, run_id string, rows_written bigint")
+
+
+def _counts_sql():
+    from billweave.plans.bills import _NEW_CTE
+    from billweave.plans.plain_sql import header_ctes
+    from billweave.plans.providers import PROVIDER_PARTS_CTE, UNSEEN_CTE
+
+    base = f"WITH {_NEW_CTE}, {PROVIDER_PARTS_CTE}, {UNSEEN_CTE}"
+    rows = """SELECT 'provider_registry' AS target, (SELECT count(*) FROM unseen) AS rows_added
+UNION ALL SELECT 'provider', (SELECT count(*) FROM unseen)
+UNION ALL SELECT 'import_batch', CASE WHEN EXISTS (SELECT 1 FROM import_batch WHERE id = -25) THEN 0 ELSE 1 END
+UNION ALL SELECT 'bill', (SELECT count(*) FROM new_headers)
+UNION ALL SELECT 'bill_ext', (SELECT count(*) FROM new_headers)
+    + (SELECT count(DISTINCT id) FROM bill WHERE id NOT IN (SELECT bill_id FROM bill_ext WHERE bill_id IS NOT NULL))
+UNION ALL SELECT 'bill_line', (SELECT count(*) FROM new_headers i JOIN records r ON trim(substr(r.value, 360, 22), ' ') = i.BillID)
+UNION ALL SELECT 'bill_note', (SELECT count(*) FROM new_headers)
+UNION ALL SELECT 'header_history', (SELECT count(*) FROM headers)
+UNION ALL SELECT 'detail_history', (SELECT count(*) FROM records)"""
+    archive = f"""WITH {header_ctes()}
+SELECT 'header_history' AS target, 'r1' AS run_id, count(*) AS rows_written FROM headers
+UNION ALL SELECT 'detail_history', 'r1', count(*) FROM records"""
+    return f"{base}\n{rows}", archive
+
+
+RUN_BILL_IMPORT_SQL, ARCHIVE_STAGING_SNAPSHOT_SQL = _counts_sql()

@@ -92,14 +92,21 @@ def _provider_sql():
     keys = ", ".join(f"upper(rtrim({c}, ' '))" for c in PROVIDER_COLUMNS)
     pack = ", ".join(f"{c} := {c}" for c in PROVIDER_COLUMNS)
     unpack = ", ".join(f"r.{c} AS {c}" for c in PROVIDER_COLUMNS)
-    return f"""{RECORDS_CTE}, hp AS (
+    return f"""hp AS (
     SELECT {', '.join(cols)} FROM records
 ), providers AS (
     SELECT {unpack} FROM (SELECT min(struct_pack({pack})) AS r FROM hp GROUP BY {keys})
 )"""
 
 
-PROVIDERS_CTE = _provider_sql()
+PROVIDER_PARTS_CTE = _provider_sql()
+PROVIDERS_CTE = f"{RECORDS_CTE}, {PROVIDER_PARTS_CTE}"
+UNSEEN_CTE = """unseen AS (
+    SELECT p.* FROM providers p WHERE NOT EXISTS (
+        SELECT 1 FROM provider_registry r
+        WHERE upper(rtrim(r.name, ' ')) = upper(rtrim(p.name, ' ')) AND upper(rtrim(r.address1, ' ')) = upper(rtrim(p.address1, ' '))
+          AND upper(rtrim(r.tax_id, ' ')) = upper(rtrim(p.tax_id, ' ')))
+)"""
 DISTINCT_HEADER_PROVIDERS_SQL = f"WITH {PROVIDERS_CTE}\nSELECT * FROM providers"
 
 
@@ -108,11 +115,8 @@ def unseen_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen(_sources(spark, data_dir), read_table(spark, data_dir, "provider_registry"))
 
 
-UNSEEN_PROVIDERS_SQL = f"""WITH {PROVIDERS_CTE}
-SELECT p.* FROM providers p WHERE NOT EXISTS (
-    SELECT 1 FROM provider_registry r
-    WHERE upper(rtrim(r.name, ' ')) = upper(rtrim(p.name, ' ')) AND upper(rtrim(r.address1, ' ')) = upper(rtrim(p.address1, ' '))
-      AND upper(rtrim(r.tax_id, ' ')) = upper(rtrim(p.tax_id, ' ')))"""
+UNSEEN_PROVIDERS_SQL = f"""WITH {PROVIDERS_CTE}, {UNSEEN_CTE}
+SELECT * FROM unseen"""
 
 
 def base_suffixes(provider: DataFrame) -> DataFrame:
