@@ -212,3 +212,19 @@ UNION ALL SELECT 'detail_history', 'r1', count(*) FROM records"""
 
 
 RUN_BILL_IMPORT_SQL, ARCHIVE_STAGING_SNAPSHOT_SQL = _counts_sql()
+
+
+def _rerun_sql():
+    from billweave.plans.plain_sql import header_ctes
+
+    zero = "\nUNION ALL ".join(
+        f"SELECT '{t}' AS target, CAST(0 AS BIGINT) AS rows_added" if i == 0 else f"SELECT '{t}', 0"
+        for i, t in enumerate(INPUT_TABLES)
+    )
+    return f"""WITH {header_ctes()}
+{zero}
+UNION ALL SELECT 'header_history', (SELECT count(*) FROM headers)
+UNION ALL SELECT 'detail_history', (SELECT count(*) FROM records)"""
+
+
+RERUN_BILL_IMPORT_IDEMPOTENT_SQL = _rerun_sql()
