@@ -309,14 +309,32 @@ def provider_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "provider_registry")
     tax = F.trim("tax_id")
     by_tax = r.where(tax.isNotNull() & (tax != "")).select("id", F.concat(F.lit("t:"), tax).alias("key"))
-    name = space_key("name")
-    by_name = r.where(name.isNotNull() & (name != "")).select(
-        "id", F.concat(F.lit("n:"), name, F.lit("\u0001"), F.coalesce(space_key("address1"), F.lit("\u0002"))).alias("key")
+    name, address = space_key("name"), space_key("address1")
+    by_name = r.where(name.isNotNull() & (name != "") & address.isNotNull()).select(
+        "id", F.concat(F.lit("n:"), name, F.lit("\u0001"), address).alias("key")
     )
-    by_name = by_name.where(F.col("key").isNotNull())
     return key_components(by_tax.unionByName(by_name), r)
 
 
+PROVIDER_IDENTITY_CLUSTERS_SQL = """WITH RECURSIVE keys AS (
+    SELECT id, 't:' || trim(tax_id, ' ') AS k FROM provider_registry WHERE trim(tax_id, ' ') <> ''
+    UNION ALL
+    SELECT id, 'n:' || upper(regexp_replace(trim(name, ' '), ' +', ' ', 'g')) || chr(1)
+                    || upper(regexp_replace(trim(address1, ' '), ' +', ' ', 'g'))
+    FROM provider_registry WHERE upper(regexp_replace(trim(name, ' '), ' +', ' ', 'g')) <> '' AND address1 IS NOT NULL
+), pairs AS (
+    SELECT a.id AS a, b.id AS b FROM keys a JOIN keys b ON a.k = b.k
+), reach(a, b) AS (
+    SELECT a, b FROM pairs
+    UNION
+    SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a
+), labels AS (
+    SELECT p.id, least(p.id, coalesce(min(r.b), p.id)) AS cluster_id
+    FROM provider_registry p LEFT JOIN reach r ON r.a = p.id GROUP BY p.id
+)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels"""
+
+
 def update_provider_license(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence numbers for the registry's new providers, taken from the headers that name them.
 
