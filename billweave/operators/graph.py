@@ -20,15 +20,17 @@ from billweave.operators.lineage import cut_lineage
 MAX_ROUNDS = 100
 
 
-def key_components(edges: DataFrame, rows: DataFrame, id_col: str = "id", key_col: str = "key") -> DataFrame:
+def key_components(edges: DataFrame, rows: DataFrame, id_col: str = "id", key_col: str = "key",
+                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``id, cluster_id, cluster_size`` for every row of ``rows``.
 
     ``edges`` holds ``(id, key)`` pairs; NULL keys link nothing. Rows without
-    an edge are their own cluster.
+    an edge are their own cluster. The job fails rather than return partial
+    clusters if labels have not settled after ``max_rounds`` rounds.
     """
     edges = cut_lineage(edges.where(F.col(key_col).isNotNull()).select(id_col, key_col).distinct(), "edges")
     labels = cut_lineage(rows.select(F.col(id_col), F.col(id_col).alias("label")).distinct(), "labels")
-    for _ in range(MAX_ROUNDS):
+    for _ in range(max_rounds):
         key_labels = edges.join(labels, id_col).groupBy(key_col).agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_labels, key_col).groupBy(id_col).agg(F.min("key_label").alias("proposed"))
         stepped = labels.join(proposed, id_col, "left").select(
@@ -49,6 +51,6 @@ def key_components(edges: DataFrame, rows: DataFrame, id_col: str = "id", key_co
         if not changed:
             break
     else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(id_col, F.col("label").alias("cluster_id"), "cluster_size")
