@@ -51,17 +51,16 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _with_rarest_term(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``key`` and ``offset`` of each window's rarest term; windows with an absent term are dropped."""
+    """Add ``key`` and ``offset`` of each window's rarest term that the documents hold; windows without one are dropped."""
     placed = windows.select("item_id", "terms", F.posexplode("terms").alias("offset", "term")).withColumn(
         "key", F.lower("term")
     )
     postings = docs.select(F.explode(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("key"))
     frequency = postings.join(F.broadcast(placed.select("key").distinct()), "key").groupBy("key").count()
-    rated = placed.join(frequency, "key", "left")
-    rarest = rated.groupBy("item_id", "terms").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "offset", "key")).alias("rarest")
+    rarest = placed.join(frequency, "key").groupBy("item_id", "terms").agg(
+        F.min(F.struct("count", "offset", "key")).alias("rarest")
     )
-    return rarest.where("rarest.n > 0").select("item_id", "terms", "rarest.offset", "rarest.key")
+    return rarest.select("item_id", "terms", "rarest.offset", "rarest.key")
 
 
 def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:

@@ -133,9 +133,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
 def judge(measured: DataFrame) -> DataFrame:
     """``measured`` plus ``base_failed`` and ``kept`` (booleans).
 
-    ``measured`` comes from ``with_measures`` and should be a written table,
-    since it is read twice. NULL languages and sources are groups like others.
+    ``measured`` comes from ``with_measures``. It is written once, since the
+    sketches and the verdict both read it. NULL languages and sources are groups like others.
     """
+    measured = cut_lineage(measured, "measured")
     limits = adaptive_limits(measured).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits")
     )
@@ -155,8 +156,7 @@ def judge(measured: DataFrame) -> DataFrame:
 
 def keep_sound_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the columns of ``docs``."""
-    measured = cut_lineage(with_measures(docs), "measured")
-    return judge(measured).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return judge(with_measures(docs)).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def quality_verdicts(spark, root: str) -> DataFrame:
@@ -165,4 +165,4 @@ def quality_verdicts(spark, root: str) -> DataFrame:
     measured = with_measures(docs).select(
         "doc_id", "lang", "source", *MEASURES
     )
-    return judge(cut_lineage(measured, "measures")).drop("lang", "source")
+    return judge(measured).drop("lang", "source")
