@@ -7,8 +7,7 @@ own group. Sketches merge, so partial ones are built where the rows are, only
 sketches are shuffled, and a hot source costs no more than a small one. Groups
 with few documents take the sketch merged over their language.
 
-All work is built-in column expressions. The measures of a document are
-computed once, written, and read for the sketches and for the verdict.
+All work is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -130,24 +129,23 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     return joined.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """``measured`` plus ``base_failed`` and ``kept`` (booleans).
+def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """``measured`` plus ``base_failed`` and ``kept`` (booleans), by ``adaptive_limits``.
 
-    ``measured`` comes from ``with_measures``. It is written once, since the
-    sketches and the verdict both read it. NULL languages and sources are groups like others.
+    ``measured`` is read for the limits and again here, so it should be a
+    written table: Spark would otherwise merge the filters into the measures.
+    NULL languages and sources are groups like others. There is one small row of
+    limits per language and source, so they are broadcast and texts stay where they are.
     """
-    measured = cut_lineage(measured, "measured")
-    limits = adaptive_limits(measured).select(
+    limits = limits.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits")
     )
     inside = F.lit(True)
     for m, ratio in _ratios().items():
         inside = inside & ratio.between(F.col(f"_limits.{m}_low"), F.col(f"_limits.{m}_high"))
-    joined = measured.join(
-        limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left"
-    )
+    same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     # a group without limits holds only documents that fail the fixed rules
-    return joined.select(
+    return measured.join(F.broadcast(limits), same_group, "left").select(
         *[measured[f"`{c}`"] for c in measured.columns],
         base_failed().alias("base_failed"),
         (~base_failed() & F.coalesce(inside, F.lit(True))).alias("kept"),
@@ -156,13 +154,14 @@ def judge(measured: DataFrame) -> DataFrame:
 
 def keep_sound_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the columns of ``docs``."""
-    return judge(with_measures(docs)).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    key = F.xxhash64("lang", "source", "text")
+    measured = cut_lineage(with_measures(docs).select(key.alias("_key"), "lang", "source", *MEASURES), "measured")
+    rejected = judge(measured, adaptive_limits(measured)).where("not kept").select("_key").distinct()
+    return docs.join(rejected, key == F.col("_key"), "left_anti")
 
 
 def quality_verdicts(spark, root: str) -> DataFrame:
     """Measures and verdict of every document, without its text."""
     docs = read(spark, root, "documents")
-    measured = with_measures(docs).select(
-        "doc_id", "lang", "source", *MEASURES
-    )
-    return judge(measured).drop("lang", "source")
+    measured = cut_lineage(with_measures(docs).select("doc_id", "lang", "source", *MEASURES), "measured")
+    return judge(measured, adaptive_limits(measured)).drop("lang", "source")

@@ -51,7 +51,7 @@ def _blocks(tokens: np.ndarray, percent: int, starts: np.ndarray, differ: np.nda
     lowest = np.searchsorted(starts, -(-size * percent // 100), "right") - 1
     for level in range(lowest, np.searchsorted(starts, size, "right")):
         most = int(differ[level])
-        count = most + 3 + most // 8
+        count = most + 3 + most // 16
         block = ((tokens >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
         sums = np.add.reduceat(tokens * np.uint64(0xD6E8FEB86659FD93), first)
@@ -167,12 +167,16 @@ def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     wanted = groups.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
 
     def shingle(batches):
+        seen = set()  # rows that repeat a document meet in one task
         for batch in batches:
-            tokens = [t.tobytes() for t in shingle_sets(batch.column("text"), n)]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(tokens, pa.binary())], ["set_id", "tokens"])
+            sets = dict(zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text"), n)))
+            new = {i: t.tobytes() for i, t in sets.items() if i not in seen}
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.binary())], ["set_id", "tokens"])
 
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").join(wanted, "key").select("set_id", "text")
-    tokens = cut_lineage(texts.mapInArrow(shingle, "set_id long, tokens binary").dropDuplicates(["set_id"]), "tokens")
+    tokens = cut_lineage(texts.mapInArrow(shingle, "set_id long, tokens binary"), "tokens")
 
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     split = groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))

@@ -2,6 +2,7 @@ import collections
 import re
 
 from billweave.llm import quality
+from billweave.operators.lineage import cut_lineage
 from tests.llm.corpus import documents, sentence
 
 
@@ -41,7 +42,8 @@ def test_limits_follow_the_group(spark):
 
 def test_odd_rows_get_a_verdict(spark):
     docs = documents(spark)
-    judged = quality.judge(quality.with_measures(docs))
+    measured = cut_lineage(quality.with_measures(docs))
+    judged = quality.judge(measured, quality.adaptive_limits(measured))
     assert judged.count() == docs.count()
     assert judged.where("kept is null or base_failed is null or (base_failed and kept)").count() == 0
     assert quality.keep_sound_documents(docs.limit(0)).count() == 0
