@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from billweave.functions._col import as_col
 
 MONEY = "decimal(19,4)"
-SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-DIGITS = r"^[0-9]+$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def is_signed_decimal(c) -> Column:

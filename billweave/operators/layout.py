@@ -17,8 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LAYOUT_FIELDS = 5000  # far above any real record layout; guards the collect
-
 
 @dataclass(frozen=True)
 class Field:
@@ -91,9 +89,7 @@ def validate_widths(typed: DataFrame) -> None:
 def layout_fields(layout: DataFrame) -> list[Field]:
     """Collect the typed layout in file order for building projections."""
     typed = typed_layout(layout)
-    rows = typed.orderBy("_file_order").limit(MAX_LAYOUT_FIELDS + 1).collect()
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ValueError(f"layout has more than {MAX_LAYOUT_FIELDS} fields")
+    rows = typed.orderBy("_file_order").collect()
     fields = []
     for i, r in enumerate(rows):
         if r["start_byte"] is None or r["end_byte"] is None:

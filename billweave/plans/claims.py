@@ -101,7 +101,7 @@ def loadable_bill_totals(spark: SparkSession, data_dir: str, source_code: str =
 def ambiguous_claim_numbers(spark: SparkSession, data_dir: str, source_code: str = SOURCE_CODE, employer_id: int = EMPLOYER_ID) -> DataFrame:
     """Claim numbers held by several in-scope claims: the lowest id wins, the others are listed."""
     scoped = in_scope_claims(read_table(spark, data_dir, "claim"), source_code, employer_id)
-    grouped = scoped.groupBy(text_key("claim_number").alias("claim_number")).agg(
+    grouped = scoped.where(F.col("claim_number").isNotNull()).groupBy(text_key("claim_number").alias("claim_number")).agg(
         F.count(F.lit(1)).alias("claims"),
         F.min("id").alias("chosen_id"),
         F.array_sort(F.collect_list("id")).alias("_ids"),
@@ -140,7 +140,7 @@ FROM resolved WHERE claim_id IS NULL"""
 AMBIGUOUS_CLAIM_NUMBERS_SQL = """SELECT upper(rtrim(claim_number, ' ')) AS claim_number, count(*) AS claims,
        min(id) AS chosen_id, list_sort(list(id))[2:] AS other_ids
 FROM claim
-WHERE upper(rtrim(source_code, ' ')) = 'EDIWCA' AND employer_id = 7
+WHERE upper(rtrim(source_code, ' ')) = 'EDIWCA' AND employer_id = 7 AND claim_number IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2"""
 
 CLIENT_BY_SOURCE_CODE_SQL = """SELECT * FROM edi_client WHERE upper(rtrim(source_code, ' ')) = 'EDIWCA'"""

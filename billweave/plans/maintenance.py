@@ -79,18 +79,19 @@ BACKFILL_BILL_EXTENSIONS_SQL = """SELECT DISTINCT id AS bill_id FROM bill
 WHERE id NOT IN (SELECT bill_id FROM bill_ext WHERE bill_id IS NOT NULL)"""
 
 
-UNIT_FIX_NOTE = "unit correction: batches {batches} divided by {divisor}"
+UNIT_FIX_NOTE = "unit correction: batch {batch}"
 
 
 def correct_units(targets: TableSet, batch_ids=None, divisor: int = UNIT_FIX_DIVISOR) -> DataFrame:
-    """Stage the corrected line table, once: a second call on the same tables fails."""
+    """Stage the corrected line table; fails if any of the batches was corrected before."""
     batch_ids = list(batch_ids or UNIT_FIX_BATCHES)
-    marker = UNIT_FIX_NOTE.format(batches=sorted(batch_ids), divisor=divisor)
-    if marker in targets.notes():
-        raise RuntimeError(f"{marker} has already run on these tables")
+    markers = [UNIT_FIX_NOTE.format(batch=b) for b in sorted(set(batch_ids))]
+    if done := set(markers) & set(targets.notes()):
+        raise RuntimeError(f"{', '.join(sorted(done))} has already run on these tables")
     fixed = rescale_units(targets.read("bill_line"), targets.read("bill"), batch_ids, divisor)
     targets.replace("bill_line", fixed)
-    targets.note(marker)
+    for marker in markers:
+        targets.note(marker)
     return targets.read("bill_line")
 
 

@@ -119,25 +119,29 @@ def extract_lines_to_price(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             strip_chars(s.raw("OriginalProcedureCode"), "-").alias("code"),
             s.amount("Charges").cast("double").alias("charges"),
-            s.amount("NumberDone").cast("double").alias("units"),
+            F.coalesce(s.amount("NumberDone").cast("double"), F.lit(0.0)).alias("units"),
             s.raw("ReviewStateClaim").alias("state"),
             fit_width(strip_chars(s.raw("ProviderTaxID"), "-"), 9).alias("provider"),
             s.amount("RecommendedAllowance").cast("double").alias("reviewed_allowed"),
         ],
         keep_key=True,
     )
-    return recs.where(F.col("charges").isNotNull())
+    return recs
 
 
 def allowed_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on every loaded, reviewed line and price every line of the extract before review.
 
     Returns one row per extract record with the predicted allowed amount next
-    to the amount the review later allowed.
+    to the amount the review later allowed; the prediction is NULL where the
+    charges are unreadable.
     """
     train = training_lines(read_table(spark, data_dir, "bill_line"), read_table(spark, data_dir, "bill"))
     model = AllowedModel().fit(train)
-    priced = model.price(extract_lines_to_price(spark, data_dir))
+    lines = extract_lines_to_price(spark, data_dir)
+    priced = model.price(lines.where(F.col("charges").isNotNull())).unionByName(
+        lines.where(F.col("charges").isNull()), allowMissingColumns=True
+    )
     return priced.select(
         "source_file", "line_no", "code", "charges", "units", "state", "provider",
         "predicted_ratio", "predicted_allowed", "reviewed_allowed",

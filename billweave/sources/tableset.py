@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,7 +132,14 @@ class TableSet:
         for text in self.notes() + self._notes + ([note] if note else []):
             rows.append(("_note", None, text))
         version = self.version + 1
-        df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).withColumn("version", F.lit(version))
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path}/version={version}")
+        while True:
+            df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).withColumn("version", F.lit(version))
+            try:
+                df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path}/version={version}")
+                break
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                version += 1  # a run that stopped while publishing left an unfinished version behind
         self.version, self._paths, self._pending, self._notes = version, paths, {}, []
         return version

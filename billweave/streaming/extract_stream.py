@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billweave.operators.records import LINE_KEY, project_records
 from billweave.plans.staging import Slicer
@@ -66,4 +67,7 @@ def start_detail_stream(spark: SparkSession, landing: str, output: str, checkpoi
 
 def read_staged_stream(spark: SparkSession, output: str) -> DataFrame:
     """The staged lines written so far: line key first, then the staged columns."""
-    return spark.read.parquet(output).select("source_file", "line_no", *STREAM_COLUMNS)
+    found = spark.read.parquet(output).schema
+    # a file name such as 00123 is a partition value that Spark would read as a number
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "source_file" else f.dataType) for f in found])
+    return spark.read.schema(schema).parquet(output).select("source_file", "line_no", *STREAM_COLUMNS)
