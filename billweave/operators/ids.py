@@ -38,21 +38,24 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _place(df: DataFrame, keys: list, partitions: int | None, weight: str | None) -> DataFrame:
+def _place(df: DataFrame, keys: list, partitions: int | None, weight: str | None, distinct_on: list | None) -> DataFrame:
     n = _partitions(df, partitions)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_nr_tie")
     ordered = keys + [F.col("_nr_tie")]
+    if distinct_on:
+        # rows that repeat the key share a range, so they are dropped there without another shuffle
+        ranged = df.select("*", tiebreak).repartitionByRange(n, *distinct_on).dropDuplicates(distinct_on)
+        return _write_placed(ranged.sortWithinPartitions(*ordered), ordered, weight)
     # range bounds are sampled by a job of their own; keeping the input between
     # that job and the shuffle saves computing it twice
     source = df.select("*", tiebreak).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _write_placed(source, ordered, n, weight)
+        return _write_placed(source.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered), ordered, weight)
     finally:
         source.unpersist()
 
 
-def _write_placed(source: DataFrame, ordered: list, n: int, weight: str | None) -> DataFrame:
-    ranged = source.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+def _write_placed(ranged: DataFrame, ordered: list, weight: str | None) -> DataFrame:
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     if weight is None:
         placed = ranged.withColumn(_W, F.lit(1).cast("long")).withColumn(
@@ -77,6 +80,7 @@ def number_rows(
     group_by: list | None = None,
     partitions: int | None = None,
     weight: str | None = None,
+    distinct_on: list | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start + step * (rank - 1)`` where rank follows ``order_by``.
 
@@ -84,10 +88,12 @@ def number_rows(
     NULLs first). Rows tied on the whole ordering get distinct, arbitrary but
     stable ranks. With ``group_by``, ranks restart at 1 in every group (NULL
     keys form one group). With ``weight``, a row counts as that many rows.
+    With ``distinct_on``, the leading columns of ``order_by``, one row per value
+    of them is kept and the input is scanned twice instead of cached, which suits wide rows.
     """
     group_by = list(group_by or [])
     keys = [F.col(c) if isinstance(c, str) else c for c in group_by + list(order_by)]
-    placed = _place(df, keys, partitions, weight)
+    placed = _place(df, keys, partitions, weight, distinct_on)
     base_cols = [c for c in placed.columns if c not in (_PID, _POS, _W)]
 
     if not group_by:

@@ -7,7 +7,7 @@ characters are read as ``_`` are numbered by start offset, ties in file order,
 and the second and later get their number appended.
 
 The layout is a control table of a few dozen rows; ``layout_fields`` collects
-it (after a size check) to build one projection over the records.
+it to build one projection over the records.
 """
 
 from __future__ import annotations

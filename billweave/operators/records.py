@@ -39,16 +39,20 @@ def with_byte_view(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``; copies of a line are interchangeable."""
-    return lines.dropDuplicates(LINE_KEY)
-
-
 def drop_blank_records(lines: DataFrame) -> DataFrame:
     """Keep records only: NULL, empty and all-space lines are dropped."""
     return lines.where(is_record())
 
 
+def slice_records(lines: DataFrame, columns: list[Column]) -> DataFrame:
+    """Records projected to ``columns``, copies of lines included.
+
+    For jobs that only ask which values occur: without the line key, repeats
+    combine before any shuffle.
+    """
+    return with_byte_view(lines.where(is_record())).select(*columns)
+
+
 def project_records(lines: DataFrame, columns: list[Column], keep_key: bool = True) -> DataFrame:
     """Records projected to ``columns``, one row per line.
 
@@ -67,8 +71,7 @@ def land_records(lines: DataFrame, id_col: str = "record_id") -> DataFrame:
 
     Values are copied unchanged, trailing spaces, tabs and carriage returns included.
     """
-    records = distinct_lines(drop_blank_records(lines))
-    numbered = number_rows(records, order_by=["source_file", "line_no", "value"], id_col=id_col)
+    numbered = number_rows(drop_blank_records(lines), order_by=[*LINE_KEY, "value"], id_col=id_col, distinct_on=LINE_KEY)
     return numbered.select(id_col, "source_file", "line_no", "value")
 
 

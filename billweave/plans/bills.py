@@ -29,8 +29,9 @@ from billweave.operators.lookups import not_in
 from billweave.plans.claims import EMPLOYER_ID, SOURCE_CODE, resolve_claims
 from billweave.plans.maintenance import IMPORT_BATCH, open_targets
 from billweave.plans.plain_sql import header_ctes, totals_cte
-from billweave.plans.staging import HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
-from billweave.sources import SCHEMAS, read_table
+from billweave.plans.staging import DETAIL_COLUMNS, HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
+from billweave.session import new_run_dir
+from billweave.sources import SCHEMAS, TableSet, read_table
 
 MONEY = "decimal(19,4)"
 
@@ -130,12 +131,16 @@ def bill_rows(new_headers: DataFrame, cfg: ImportConfig) -> DataFrame:
 
 def line_rows(new_headers: DataFrame, detail: DataFrame, bill_line: DataFrame) -> DataFrame:
     """One bill line per (new bill header, detail record of its bill); ids above the table's largest."""
-    heads = new_headers.select("BillID", "bill_id", fit_width("ICD9code1", 10).alias("icd9_1"))
-    joined = detail.join(heads, "BillID", "inner")
+    heads = new_headers.select("BillID", "bill_id", "ICD9code1")
+    return number_lines(line_columns(detail.join(heads, "BillID", "inner")), bill_line)
+
+
+def line_columns(joined: DataFrame) -> DataFrame:
+    """Bill lines without ids from detail columns, ``bill_id`` and ``ICD9code1``."""
     allowed = to_amount("RecommendedAllowance")
     discount = to_amount("PPOReduction")
     none = F.lit(None)
-    rows = joined.select(
+    return joined.select(
         F.concat(F.col("BillID"), F.col("BillIDSequenceID")).alias("control_number"),
         F.col("bill_id").cast("long").alias("bill_id"),
         to_integer("BillIDSequenceID").alias("line_no"),
@@ -153,10 +158,14 @@ def line_rows(new_headers: DataFrame, detail: DataFrame, bill_line: DataFrame) -
         F.col("ReviewReductionCode01").alias("eob"),
         pre_discount_allowed(allowed, discount).alias("allowed"),
         pre_discount_allowed(allowed, discount).alias("fee_schedule"),
-        "icd9_1",
+        fit_width("ICD9code1", 10).alias("icd9_1"),
         none.cast("int").alias("rx_days_supply"),
         discount.alias("ppo_discount"),
     ).withColumnsRenamed({"Modifier1": "modifier1", "Modifier2": "modifier2"})
+
+
+def number_lines(rows: DataFrame, bill_line: DataFrame) -> DataFrame:
+    """Give new lines ids above the largest of ``bill_line``."""
     order = sort_key(LINE_ORDER)
     numbered = number_rows(rows, order_by=order, id_col="id", start=next_id_after(bill_line))
     return numbered.select(*[f.name for f in SCHEMAS["bill_line"].fields])
@@ -186,6 +195,29 @@ def note_rows(new_headers: DataFrame, cfg: ImportConfig) -> DataFrame:
     )
 
 
+def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the extract's lines that already loaded bills still lack; the lines added.
+
+    A record belongs to every bill with its bill number as control number. Of
+    several records for one missing line, the first by file and line counts.
+    """
+    targets = TableSet.open_from(spark, root or new_run_dir(spark, "late-lines"), data_dir, ["bill", "bill_line"])
+    src, existing = ExtractSource(spark, data_dir), targets.read("bill_line")
+    s = src.slicer()
+    detail = stage_detail(src.lines, s, [s.raw("ICD9code1").alias("ICD9code1")], keep_key=True).where("BillID != ''")
+    bills = targets.read("bill").select(F.col("id").alias("bill_id"), F.col("control_number").alias("_control"))
+    line_number = F.concat("BillID", "BillIDSequenceID")
+    joined = detail.join(bills, F.col("BillID") == F.col("_control")).drop("_control").withColumn("_line", line_number)
+    known = existing.select("bill_id", F.col("control_number").alias("_line"))
+    missing = joined.join(known, ["bill_id", "_line"], "left_anti")
+    first = missing.groupBy("bill_id", "_line").agg(
+        F.min(F.struct("source_file", "line_no", *DETAIL_COLUMNS, "ICD9code1")).alias("_first")
+    ).select("bill_id", "_first.*")
+    path = targets.append("bill_line", number_lines(line_columns(first), existing))
+    targets.commit("late bill lines")
+    return spark.read.schema(SCHEMAS["bill_line"]).parquet(path)
+
+
 # -- jobs over a data folder -------------------------------------------------------
 
 

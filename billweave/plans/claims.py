@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from billweave.functions import text_key
 from billweave.operators.lookups import resolve_by_key, text_equals
+from billweave.operators.records import slice_records
 from billweave.plans.staging import (
     ExtractSource,
     HEADER_COLUMNS,
     bill_totals,
-    header_projection,
     stage_header,
 )
 from billweave.sources import materialize, read_table
@@ -65,7 +65,8 @@ def missing_claim_report(spark: SparkSession, data_dir: str, source_code: str =
 def claim_match_rate_by_file(spark: SparkSession, data_dir: str, source_code: str = SOURCE_CODE, employer_id: int = EMPLOYER_ID) -> DataFrame:
     """Per delivered file: headers carried, how many resolve to a claim and how many are held."""
     src = ExtractSource(spark, data_dir)
-    proj = header_projection(src.lines, src.slicer(), keep_key=True)
+    slicer = src.slicer()
+    proj = slice_records(src.lines, [F.col("source_file"), *[slicer.column(c).alias(c) for c in HEADER_COLUMNS]])
     types = dict(proj.dtypes)
     keys = [(text_key(c) if types[c] == "string" else F.col(c)).alias(f"_h{i}") for i, c in enumerate(HEADER_COLUMNS)]
     claim_pos = HEADER_COLUMNS.index("ClaimID")

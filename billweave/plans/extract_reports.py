@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billweave.functions import fit_width, parse_date, strip_chars
+from billweave.operators.lineage import cut_lineage
 from billweave.operators.records import (
     LINE_KEY,
     line_counts,
@@ -13,7 +14,6 @@ from billweave.operators.records import (
     record_text_key,
     redelivered_lines,
 )
-from billweave.operators.sketches import heavy_hitters
 from billweave.plans.plain_sql import (
     RECORDS_CTE,
     amount,
@@ -49,25 +49,18 @@ FROM lines GROUP BY source_file"""
 def duplicate_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record texts on two or more lines (trailing spaces and a final carriage return ignored).
 
-    Lines are first de-duplicated and grouped by a SHA-256 digest of their
-    text, so only 32 bytes per record cross those shuffles. Only records whose
-    digest repeats are read again with their full text and grouped by it,
-    which keeps the result exact.
+    Texts are told apart by their SHA-256 digests, so the record text itself
+    is never shuffled.
     """
     src = ExtractSource(spark, data_dir)
     s = src.slicer()
-    digest = F.sha2(record_text_key(), 256).alias("_digest")
     recs = project_records(
         src.lines,
-        [digest, s.raw("BillID").alias("bill_number"), s.raw("BillIDSequenceID").alias("sequence_id")],
+        [F.unhex(F.sha2(record_text_key(), 256)).alias("_digest"), s.raw("BillID").alias("bill_number"),
+         s.raw("BillIDSequenceID").alias("sequence_id")],
         keep_key=True,
     )
-    repeated = recs.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
-    candidates = project_records(src.lines, [digest, record_text_key().alias("_text")], keep_key=True).join(
-        repeated, "_digest", "left_semi"
-    )
-    texts = candidates.join(recs, [*LINE_KEY, "_digest"])
-    grouped = texts.groupBy("_digest", "_text").agg(
+    grouped = recs.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.min(F.struct("source_file", "line_no", "bill_number", "sequence_id")).alias("_first"),
     )
@@ -376,7 +369,9 @@ def approx_distinct_claimants_by_provider(spark: SparkSession, data_dir: str, rs
 def approx_heavy_procedure_codes(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Procedure codes making up at least ``share`` of the extract's records."""
     recs = _records(spark, data_dir, [lambda s: _code(s).alias("code")])
-    return heavy_hitters(recs.select("code"), "code", share)
+    counts = cut_lineage(recs.groupBy("code").agg(F.count(F.lit(1)).alias("records")), "code-counts")
+    total = counts.agg(F.sum("records")).first()[0] or 0
+    return counts.where(F.col("records") >= share * total).withColumn("share", F.col("records") / F.lit(float(total or 1)))
 
 
 APPROX_HEAVY_PROCEDURE_CODES_SQL = f"""WITH {RECORDS_CTE}, c AS (

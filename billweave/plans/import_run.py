@@ -19,13 +19,15 @@ see the same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billweave.operators.audit import duplicate_keys
-from billweave.plans.audits import reconcile_batch, source_allowed_from_detail
+from billweave.operators.audit import any_pair_differs, duplicate_keys
+from billweave.operators.ids import number_rows
+from billweave.plans.audits import reconcile_batch, source_allowed, source_allowed_from_detail
 from billweave.plans.bills import (
     ImportConfig,
     assign_ids,
@@ -70,12 +72,11 @@ class ImportResult:
 
 
 def archive(targets: TableSet, name: str, staged: DataFrame, run_id: str) -> int:
-    """Stage ``staged`` as history under ``run_id``; a run id already present is refused."""
-    history = targets.read(name)
-    if history.where(F.col("run_id") == run_id).limit(1).count():
+    """Stage ``staged`` as the history partition of ``run_id``; a run id already present is refused."""
+    partition = f"run_id={quote(run_id, safe='')}"
+    if targets.has_partition(name, partition):
         raise ValueError(f"{name} already holds run {run_id!r}")
-    tagged = staged.withColumn("run_id", F.lit(run_id))
-    return _rows(targets, targets.append(name, tagged))
+    return _rows(targets, targets.append(name, staged.withColumn("run_id", F.lit(run_id)), partition=partition))
 
 
 def _rows(targets: TableSet, path: str | None) -> int:
@@ -161,6 +162,47 @@ def run_bill_import(spark: SparkSession, data_dir: str, cfg: ImportConfig | None
     return run_import(spark, data_dir, root or new_run_dir(spark, "import"), cfg).rows_added
 
 
+def first_bill_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Import into target tables that do not exist yet: they are created empty first; rows added per target.
+
+    Tables that ``root`` already holds are kept, so a later start adds history only.
+    """
+    root = root or new_run_dir(spark, "first-import")
+    targets = TableSet(spark, root)
+    run_id = f"r{targets.version + 1}"
+    targets.create_missing(INPUT_TABLES)
+    targets.commit()
+    return run_import(spark, data_dir, root, ImportConfig(run_id=run_id)).rows_added
+
+
+def reconcile_import_run(spark: SparkSession, data_dir: str, cfg: ImportConfig | None = None, root: str | None = None) -> DataFrame:
+    """One report of a run: rows added per target, then the bills of its batch whose allowed totals disagree.
+
+    The extract, the bill and its lines each give a total; lines count for all
+    bills of the batch with the same account and control number. ``position``
+    numbers the report's rows: targets first, then bills by account number and id.
+    """
+    cfg, root = cfg or ImportConfig(), root or new_run_dir(spark, "import")
+    added = [(r.target, r.rows_added) for r in run_import(spark, data_dir, root, cfg).rows_added.collect()]
+    targets, src = TableSet(spark, root), ExtractSource(spark, data_dir)
+    bills = targets.read("bill").where(F.col("batch_id") == cfg.batch_id).select(
+        F.col("id").alias("bill_id"), "account_number", "control_number", F.col("total_allowed").alias("bill_allowed")
+    )
+    per_account = targets.read("bill_line").select("bill_id", "final_allowance").join(bills, "bill_id").groupBy(
+        F.col("account_number").alias("_account"), F.col("control_number").alias("_control")
+    ).agg(F.sum("final_allowance").cast("decimal(19,4)").alias("line_allowed"))
+    checked = bills.join(source_allowed(src.lines, src.slicer()), F.col("control_number") == F.col("bill_number")).join(
+        per_account, F.col("account_number").eqNullSafe(F.col("_account")) & (F.col("control_number") == F.col("_control")), "left"
+    ).where(any_pair_differs(F.col("source_allowed"), F.col("bill_allowed"), F.col("line_allowed")))
+    shown = ["bill_id", "bill_number", "source_allowed", "bill_allowed", "line_allowed"]
+    disagreeing = number_rows(
+        checked.select("account_number", *shown), order_by=["account_number", "bill_id"], id_col="position", start=len(added) + 1
+    ).drop("account_number")
+    counts = spark.createDataFrame([(i + 1, *a) for i, a in enumerate(added)], "position long, target string, rows_added long")
+    report = counts.unionByName(disagreeing, allowMissingColumns=True).select("position", "target", "rows_added", *shown)
+    return report.orderBy("position")
+
+
 def rerun_bill_import_idempotent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the import twice on the same input; the second run may only add a history snapshot."""
     root = root or new_run_dir(spark, "import")

@@ -16,7 +16,7 @@ from billweave.operators.audit import missing_values
 from billweave.operators.dedup import distinct_by_key
 from billweave.operators.graph import key_components
 from billweave.operators.ids import next_id_after, number_rows, sort_key
-from billweave.operators.records import project_records
+from billweave.operators.records import slice_records
 from billweave.plans.plain_sql import RECORDS_CTE, sl
 from billweave.plans.staging import ExtractSource
 from billweave.session import new_run_dir
@@ -40,7 +40,7 @@ def header_providers(lines: DataFrame, slicer) -> DataFrame:
         fit_width(slicer.raw("ProviderZipCode"), 5).alias("zip"),
         fit_width(strip_chars(slicer.raw("ProviderTaxID"), "-"), 9).alias("tax_id"),
     ]
-    return project_records(lines, cols, keep_key=False)
+    return slice_records(lines, cols)
 
 
 def providers_from_records(records: DataFrame) -> DataFrame:
@@ -346,14 +346,13 @@ def update_provider_license(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src = ExtractSource(spark, data_dir)
     s = src.slicer()
-    named = project_records(
+    named = slice_records(
         src.lines,
         [
             fit_width(compose_text(s.raw("ProviderFirstName"), F.lit(" "), s.raw("ProviderLastName")), 100).alias("_name"),
             fit_width(strip_chars(s.raw("ProviderTaxID"), "-"), 9).alias("_tax"),
             s.raw("ProviderID").alias("_lic"),
         ],
-        keep_key=False,
     ).where(F.col("_lic") != "")
     per_key = named.groupBy(text_key("_name").alias("_nk"), text_key("_tax").alias("_tk")).agg(
         F.min("_lic").alias("license_no"), F.countDistinct("_lic").alias("candidates")

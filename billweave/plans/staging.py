@@ -21,7 +21,7 @@ from billweave.functions import (
 )
 from billweave.operators.dedup import distinct_by_key
 from billweave.operators.layout import layout_fields
-from billweave.operators.records import BYTE_VIEW, SINGLE_BYTE, is_record, project_records, with_byte_view
+from billweave.operators.records import BYTE_VIEW, SINGLE_BYTE, project_records, slice_records
 from billweave.plans.bill_layout import STANDARD_POSITIONS, positions_from_layout
 from billweave.sources import read_extract_lines, read_layout, table_path
 
@@ -126,18 +126,12 @@ def stage_detail(lines: DataFrame, slicer: Slicer, extra: list[Column] | None =
     return project_records(lines, cols, keep_key=keep_key)
 
 
-def header_projection(lines: DataFrame, slicer: Slicer, keep_key: bool = False) -> DataFrame:
-    """The 35 bill-level columns of every record, before de-duplication."""
-    return project_records(lines, [slicer.column(c).alias(c) for c in HEADER_COLUMNS], keep_key=keep_key)
-
-
 def stage_header(lines: DataFrame, slicer: Slicer) -> DataFrame:
     """Distinct bill headers: text compares ignoring case, NULLs equal, smallest spelling survives.
 
     Records of one bill that disagree on any header field give several headers.
     """
-    rows = with_byte_view(lines.where(is_record())).select(*[slicer.column(c).alias(c) for c in HEADER_COLUMNS])
-    return distinct_by_key(rows, HEADER_COLUMNS)
+    return distinct_by_key(slice_records(lines, [slicer.column(c).alias(c) for c in HEADER_COLUMNS]), HEADER_COLUMNS)
 
 
 RECORD_COLUMNS = DETAIL_COLUMNS + [c for c in HEADER_COLUMNS if c not in DETAIL_COLUMNS]

@@ -4,10 +4,7 @@ from billweave.sources.extract import EXTRACT_LINES_SCHEMA, read_extract_lines,
 from billweave.sources.layout import RAW_LAYOUT_SCHEMA, read_layout
 from billweave.sources.tables import (
     SCHEMAS,
-    append_rows,
-    archive_snapshot,
     conform,
-    ensure_table,
     materialize,
     path_exists,
     read_table,
@@ -20,10 +17,7 @@ __all__ = [
     "RAW_LAYOUT_SCHEMA",
     "SCHEMAS",
     "TableSet",
-    "append_rows",
-    "archive_snapshot",
     "conform",
-    "ensure_table",
     "materialize",
     "path_exists",
     "read_extract_lines",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billweave.operators.lineage import cut_lineage
+
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -23,36 +25,24 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_extract(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """Read delivered text files into ``source_file, line_no, value``.
 
-    UTF-8 files go through the text source; other encodings (for single-byte
-    extracts, ``ISO-8859-1`` keeps characters and bytes aligned) use a
-    one-column CSV read with quoting off and a separator that never occurs in
-    the data. Line numbers count from 1 within each file, following the file's
-    byte order, and are assigned with the distributed numbering operator so
-    that no file is funnelled through one task.
+    Only a line feed ends a line; carriage returns belong to the text. File
+    names are kept as delivered. ``encoding`` names a single-byte encoding
+    such as ``ISO-8859-1``; without it files are UTF-8.
+
+    Line numbers count from 1 within each file. Lines are written once with
+    their place in their file block; a line's number is that place plus the
+    lines of earlier blocks, so texts are not shuffled and no file goes through one task.
     """
-    from billweave.operators.ids import number_rows
-
-    if encoding is None or encoding.lower().replace("-", "") in ("utf8",):
-        raw = spark.read.text(path)
-    else:
-        raw = (
-            spark.read.schema("value string")
-            .option("encoding", encoding)
-            .option("sep", "\u0001")
-            .option("quote", "\u0000")
-            .option("escape", "\u0000")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\u0002")
-            .option("emptyValue", "")
-            .csv(path)
-        )
-    located = (
-        raw.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-        .withColumn("_block", F.input_file_block_start())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    numbered = number_rows(
-        located, order_by=["_block", "_seq"], id_col="line_no", group_by=["source_file"]
-    )
-    return numbered.select("source_file", "line_no", "value")
+    value = F.col("value") if encoding is None else F.decode(F.col("value").cast("binary"), encoding)
+    # Spark reports names as parts of a URI, in which a plus sign stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    raw = spark.read.option("lineSep", "\n").text(path)
+    located = cut_lineage(raw.select(
+        name.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), value.alias("value"),
+    ), "delivered-lines")
+    blocks = located.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    line_no = F.col("_before") + F.col("_seq") - F.col("_first") + 1
+    return located.join(blocks, ["source_file", "_block"]).select("source_file", line_no.cast("long").alias("line_no"), "value")

@@ -121,12 +121,6 @@ def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Open the table at ``path``, creating it empty with ``schema`` on the first run."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def conform(rows: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Shape ``rows`` to ``schema``: columns in order, cast, omitted ones set to a default or NULL."""
     defaults = defaults or {}
@@ -140,28 +134,3 @@ def conform(rows: DataFrame, schema: T.StructType, defaults: dict | None = None)
             c = F.lit(None)
         cols.append(c.cast(field.dataType).alias(field.name))
     return rows.select(*cols)
-
-
-def append_rows(rows: DataFrame, path: str, schema: T.StructType, defaults: dict | None = None) -> None:
-    """Insert a column subset into the table at ``path``.
-
-    Omitted columns take ``defaults`` or NULL; supplied ids are kept as given.
-    """
-    conform(rows, schema, defaults).write.mode("append").parquet(path)
-
-
-def archive_snapshot(df: DataFrame, path: str, run_id: str) -> int:
-    """Append ``df`` to the history table at ``path`` under ``run_id``.
-
-    History is partitioned by ``run_id``; a run id that is already present is
-    refused, so a snapshot can never be doubled or overwritten. Returns the
-    number of rows written.
-    """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        seen = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).limit(1).count()
-        if seen:
-            raise ValueError(f"history at {path} already holds run {run_id!r}")
-    tagged = df.withColumn("run_id", F.lit(run_id))
-    tagged.write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).count()

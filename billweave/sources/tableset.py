@@ -10,8 +10,7 @@ its commit leaves only unreferenced files behind, and rerunning it starts
 again from the last committed version.
 
 The manifest is itself a Parquet table partitioned by ``version``; each commit
-writes a new partition and refuses to overwrite an existing one, which also
-stops two writers from committing the same version.
+writes a new partition and never overwrites an existing one. One job writes a set at a time.
 """
 
 from __future__ import annotations
@@ -90,12 +89,27 @@ class TableSet:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- staging changes -------------------------------------------------------
-    def _fresh_path(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+    def _fresh_path(self, name: str, partition: str | None = None) -> str:
+        folder = f"{self.root}/{name}" if partition is None else f"{self.root}/{name}/{partition}"
+        return f"{folder}/{uuid.uuid4().hex}"
 
-    def append(self, name: str, rows: DataFrame, defaults: dict | None = None) -> str:
-        """Stage new rows of ``name`` (columns conformed to its schema); returns the written path."""
-        path = self._fresh_path(name)
+    def has_partition(self, name: str, partition: str) -> bool:
+        """True when ``name`` holds rows appended under ``partition``; looks at paths only."""
+        paths = self._pending.get(name, self._paths.get(name, []))
+        return any(p.startswith(f"{self.root}/{name}/{partition}/") for p in paths)
+
+    def create_missing(self, names: list[str]) -> None:
+        """Stage an empty table for every name that the set does not hold; others stay as they are."""
+        for name in names:
+            if name not in self.names():
+                self.append(name, self.spark.createDataFrame([], self.schemas[name]))
+
+    def append(self, name: str, rows: DataFrame, defaults: dict | None = None, partition: str | None = None) -> str:
+        """Stage new rows of ``name`` (columns conformed to its schema); returns the written path.
+
+        ``partition`` names the folder of the table that takes them, such as ``run_id=r1``.
+        """
+        path = self._fresh_path(name, partition)
         conform(rows, self.schemas[name], defaults).write.mode("errorifexists").parquet(path)
         current = self._pending.get(name, list(self._paths.get(name, [])))
         self._pending[name] = current + [path]

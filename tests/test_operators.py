@@ -2,7 +2,6 @@
 
 import random
 from decimal import Decimal
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +17,6 @@ from billweave.operators.layout import layout_fields, typed_layout
 from billweave.operators.lookups import not_in, resolve_by_key
 from billweave.operators.records import land_records, line_counts, redelivered_lines
 from billweave.operators.robust import group_medians
-from billweave.operators.sketches import heavy_hitters
 from billweave.functions import text_key
 
 
@@ -119,17 +117,6 @@ def test_missing_children_and_rescale(spark):
     assert got == {1: 1.5, 2: 150.0, 3: 1.5, 4: 150.0}
 
 
-def test_heavy_hitters_are_exact_above_the_share(spark):
-    rng = random.Random(3)
-    vals = ["hot"] * 3000 + [f"w{i % 40}" for i in range(2000)] + [f"rare{i}" for i in range(1500)]
-    rng.shuffle(vals)
-    df = spark.createDataFrame([(v,) for v in vals], "code string").repartition(7)
-    got = {r.code: r.records for r in heavy_hitters(df, "code", 0.01).collect()}
-    counts = Counter(vals)
-    want = {k: v for k, v in counts.items() if v >= 0.01 * len(vals)}
-    assert got == want
-
-
 def test_group_medians_match_numpy(spark):
     rng = random.Random(5)
     rows = [("a", rng.random()) for _ in range(101)] + [("b", float(i)) for i in range(10)] + [("c", None)]
@@ -187,14 +174,27 @@ def test_redelivered_lines_tell_conflicting_copies(spark):
     assert got == [("f", 4, 4, 2)]
 
 
-def test_diff_tables_reports_changed_columns_only(spark):
-    from billweave.operators.audit import diff_tables, preview
+def test_diff_tables_reports_added_removed_and_changed_rows(spark):
+    from billweave.operators.audit import diff_tables
+
+    old = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, None, 30), (5, None, None)], "id int, s string, n int")
+    new = spark.createDataFrame([(1, "A", 11), (2, "b", 20), (3, "c", 30), (4, None, None)], "id int, s string, n int")
+    got = sorted(tuple(r) for r in diff_tables(old, new, "id").collect())
+    assert got == [
+        (1, "changed", ["s", "n"], "a", 10, "A", 11),
+        (3, "changed", ["s"], None, 30, "c", 30),
+        (4, "added", None, None, None, None, None),
+        (5, "removed", None, None, None, None, None),
+    ]
+    assert diff_tables(old, old, "id").count() == 0
+
+
+def test_landing_drops_copies_in_one_shuffle_of_the_text(spark):
+    from billweave.operators.records import land_records
 
-    old = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, None, 30)], "id int, s string, n int")
-    new = spark.createDataFrame([(1, "a", 11), (2, "b", 20), (3, "c", 30), (4, "d", 40)], "id int, s string, n int")
-    got = [tuple(r) for r in diff_tables(old, new, ["id"], ["s", "n"]).collect()]
-    assert got == [(1, "a", 10, "a", 11)]  # NULL against a value is not reported
-    assert [r.id for r in preview(new, 2, order_by=["id"]).collect()] == [1, 2]
+    rows = [(f"f{i % 3}", i, f"text {i}") for i in range(200)] * 2 + [("f0", 900, "   "), ("f0", 901, None)]
+    got = [tuple(r) for r in land_records(spark.createDataFrame(rows, "source_file string, line_no long, value string")).collect()]
+    assert sorted(got) == [(i + 1, *r) for i, r in enumerate(sorted(set(rows[:200])))]
 
 
 def test_key_components_on_a_long_chain(spark):

@@ -7,7 +7,7 @@ import pytest
 
 from billweave.plans import import_run
 from billweave.plans.bills import ImportConfig
-from billweave.sources import SCHEMAS, TableSet, append_rows, archive_snapshot, ensure_table, read_text_extract
+from billweave.sources import SCHEMAS, TableSet, read_text_extract
 
 
 def _scratch():
@@ -29,6 +29,30 @@ def test_text_extract_numbers_lines_per_file(spark):
     assert [(r.source_file, r.line_no, r.value) for r in got] == [("b.dat", 1, "JOSÉ MUÑOZ"), ("b.dat", 2, "ZOË")]
 
 
+def test_text_extract_keeps_names_and_carriage_returns(spark):
+    folder = _scratch()
+    # made-up delivery with a lone carriage return, blank lines and an unusual file name
+    with open(os.path.join(folder, "HIST 1%.dat"), "wb") as f:
+        f.write(b"a\rb\n\n  c  \r\nlast")
+    for encoding in (None, "ISO-8859-1"):
+        got = sorted(tuple(r) for r in read_text_extract(spark, folder, encoding).collect())
+        assert got == [("HIST 1%.dat", 1, "a\rb"), ("HIST 1%.dat", 2, ""), ("HIST 1%.dat", 3, "  c  \r"), ("HIST 1%.dat", 4, "last")]
+
+
+def test_text_extract_numbers_lines_across_file_blocks(spark):
+    folder = _scratch()
+    with open(os.path.join(folder, "long.dat"), "w") as f:
+        f.writelines(f"line {i}\n" for i in range(1, 5001))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = read_text_extract(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.line_no for r in got) == list(range(1, 5001))
+    assert all(r.value == f"line {r.line_no}" for r in got)
+
+
 def test_table_set_publishes_changes_together(spark):
     root = _scratch() + "/tables"
     ts = TableSet(spark, root)
@@ -45,14 +69,15 @@ def test_table_set_publishes_changes_together(spark):
     assert TableSet(spark, root).version == 2
 
 
-def test_history_refuses_a_run_twice(spark):
-    path = _scratch() + "/history"
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    assert archive_snapshot(df, path, "r1") == 2
+def test_history_has_a_partition_per_run_and_refuses_a_run_twice(spark, sf0001):
+    root = _scratch() + "/history"
+    first = {r.target: r.rows_written for r in import_run.archive_staging_snapshot(spark, sf0001, "r1", root).collect()}
     with pytest.raises(ValueError):
-        archive_snapshot(df, path, "r1")
-    assert archive_snapshot(df, path, "r2") == 2
-    assert spark.read.parquet(path).count() == 4
+        import_run.archive_staging_snapshot(spark, sf0001, "r1", root)
+    import_run.archive_staging_snapshot(spark, sf0001, "r2", root)
+    assert sorted(os.listdir(f"{root}/detail_history")) == ["run_id=r1", "run_id=r2"]
+    history = spark.read.parquet(f"{root}/detail_history")
+    assert history.where("run_id = 'r1'").count() == history.where("run_id = 'r2'").count() == first["detail_history"]
 
 
 def test_an_interrupted_import_restarts_to_the_same_tables(spark, sf0001, monkeypatch):
@@ -77,12 +102,10 @@ def test_an_interrupted_import_restarts_to_the_same_tables(spark, sf0001, monkey
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_ensure_and_append_keep_the_schema(spark):
-    path = _scratch() + "/bill_ext_like"
-    first = ensure_table(spark, path, SCHEMAS["import_batch"])
-    assert first.count() == 0 and first.schema == SCHEMAS["import_batch"]
-    append_rows(spark.createDataFrame([(-5, "note")], "id long, document_reference string"), path,
-                SCHEMAS["import_batch"], defaults={"status": 99})
-    ensure_table(spark, path, SCHEMAS["import_batch"])  # opening again leaves the rows alone
-    rows = spark.read.schema(SCHEMAS["import_batch"]).parquet(path).collect()
-    assert [tuple(r) for r in rows] == [(-5, None, None, 99, "note")]
+def test_missing_tables_are_created_and_others_kept(spark):
+    ts = TableSet(spark, _scratch() + "/tables")
+    ts.append("bill_ext", spark.createDataFrame([(1,)], SCHEMAS["bill_ext"]))
+    ts.create_missing(["bill_ext", "import_batch"])
+    ts.commit()
+    assert ts.read("bill_ext").count() == 1
+    assert ts.read("import_batch").count() == 0 and ts.read("import_batch").schema == SCHEMAS["import_batch"]
