@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from billweave.operators.graph import connected_components
 from billweave.operators.lineage import cut_lineage
 
 BLOCK = 1000
+BLOCKS_PER_BATCH = 200_000
 LEVEL_RATIO = 1.5
 
 
@@ -63,34 +65,59 @@ def _blocks(tokens: np.ndarray, percent: int, starts: np.ndarray, differ: np.nda
     return out
 
 
-def _set_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``key, doc_id, n_shingles, set_id, blocks`` for every row; ``set_id`` is NULL for empty sets.
+def _set_id(tokens: np.ndarray) -> int:
+    return int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
-    A task lists the blocks of equal sets once.
+
+def _set_table(docs: DataFrame, n: int) -> DataFrame:
+    """``key, doc_id, n_shingles, set_id`` for every row; ``set_id`` is NULL for empty sets."""
+
+    def build(batches):
+        for batch in batches:
+            found = [(len(t), _set_id(t) if len(t) else None) for t in shingle_sets(batch.column("text"), n)]
+            sizes, ids = (pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [])))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("doc_id"), sizes, ids], ["key", "doc_id", "n_shingles", "set_id"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    return rows.mapInArrow(build, f"key long, doc_id {kind}, n_shingles long, set_id long")
+
+
+def _block_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``set_id, block`` for every block of every set; a task lists the blocks of equal sets once.
+
+    Blocks take about as much room as the texts, so they go straight to the shuffle that groups
+    them; cutting the texts a second time is cheaper than writing them to a table.
     """
     starts, differ = _levels(percent)
 
     def build(batches):
-        seen = set()
+        seen, ids, blocks, waiting = set(), [], [], 0
+
+        def listed():
+            ends = np.cumsum([0, *map(len, blocks)])
+            values = pa.array(np.concatenate(blocks).view(np.int64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["set_id", "blocks"])
+
         for batch in batches:
-            sizes, ids, blocks = [], [], []
             for tokens in shingle_sets(batch.column("text"), n):
-                sizes.append(len(tokens))
-                if not len(tokens):
-                    ids.append(None)
-                    blocks.append(None)
+                set_id = _set_id(tokens) if len(tokens) else None
+                if set_id is None or set_id in seen:
                     continue
-                set_id = int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
-                ids.append(set_id)
-                blocks.append(None if set_id in seen else np.concatenate(_blocks(tokens, percent, starts, differ)).view(np.int64))
                 seen.add(set_id)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(blocks, pa.list_(pa.int64()))], ["key", "doc_id", "n_shingles", "set_id", "blocks"])
+                ids.append(set_id)
+                blocks.append(np.concatenate(_blocks(tokens, percent, starts, differ)))
+                waiting += len(blocks[-1])
+                if waiting >= BLOCKS_PER_BATCH:
+                    yield listed()
+                    ids, blocks, waiting = [], [], 0
+        if ids:
+            yield listed()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    return rows.mapInArrow(build, f"key long, doc_id {kind}, n_shingles long, set_id long, blocks array<long>")
+    lists = docs.select("text").mapInArrow(build, "set_id long, blocks array<long>")
+    return lists.select("set_id", F.explode("blocks").alias("block"))
 
 
 def connect(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -125,65 +152,93 @@ def connect(sets: list[np.ndarray], percent: int) -> list[int]:
     return root
 
 
-def _open_groups(members: DataFrame, percent: int) -> DataFrame:
-    """``group, set_id, root`` of every member, from rows ``group, part, other, set_id, tokens``."""
+def _open_groups(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``group, set_id, root`` of every member, from rows ``group, part, other, set_id``."""
     keys = ["group", "part", "other"]
 
-    def finish(rows):
-        ids = [r[0] for r in rows]
-        root = connect([np.frombuffer(r[1], np.uint64) for r in rows], percent)
-        return ids, [ids[i] for i in root]
+    def finish(group, rows):
+        unpack = zstandard.ZstdDecompressor().decompress
+        ids = [set_id for set_id, _ in rows]
+        root = connect(list(shingle_sets(pa.array([unpack(t) for _, t in rows], pa.large_binary()).cast(pa.large_string()), n)), percent)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int64()) for c in ([group] * len(ids), ids, [ids[i] for i in root])], ["group", "set_id", "root"])
 
     def run(batches):
         current, rows = None, []
         for batch in batches:
-            out = ([], [], [])
-            columns = [batch.column(c).to_pylist() for c in (*keys, "set_id", "tokens")]
-            for *key, set_id, tokens in zip(*columns):
+            columns = [batch.column(c).to_pylist() for c in (*keys, "set_id", "packed")]
+            for *key, set_id, packed in zip(*columns):
                 if key != current:
                     if rows:
-                        for column, values in zip(out, ([current[0]] * len(rows), *finish(rows))):
-                            column.extend(values)
+                        yield finish(current[0], rows)
                     current, rows = key, []
-                rows.append((set_id, tokens))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["group", "set_id", "root"])
+                rows.append((set_id, packed))
         if rows:
-            columns = ([current[0]] * len(rows), *finish(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["group", "set_id", "root"])
+            yield finish(current[0], rows)
 
     # the group's own first member leads, so that members hang on it where they can
-    ordered = members.repartition(*keys).sortWithinPartitions(*keys, F.col("set_id") != F.col("group"), "set_id")
-    return ordered.mapInArrow(run, "group long, set_id long, root long")
+    ordered = members.join(texts, "set_id").repartition(*keys).sortWithinPartitions(*keys, F.col("set_id") != F.col("group"), "set_id")
+    return ordered.select(*keys, "set_id", "packed").mapInArrow(run, "group long, set_id long, root long")
 
 
-def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges ``set_id, root`` that connect all sets that hang together."""
-    blocks = sets.select("set_id", F.explode("blocks").alias("block"))
-    same = Window.partitionBy("block")
-    groups = blocks.select("set_id", F.min("set_id").over(same).alias("group"), F.max("set_id").over(same).alias("last"))
-    groups = cut_lineage(groups.where("group != last").select("group", "set_id").distinct(), "groups")
+def _packed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, packed``: the compressed text of one document per set of ``wanted`` (``key, set_id``)."""
 
-    # the shingles of one document per set that is in a group
-    wanted = groups.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [compress((t or "").encode()) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])
 
-    def shingle(batches):
+    def once(batches):
         seen = set()  # rows that repeat a document meet in one task
         for batch in batches:
-            sets = dict(zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text"), n)))
-            new = {i: t.tobytes() for i, t in sets.items() if i not in seen}
-            seen.update(new)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.binary())], ["set_id", "tokens"])
+            new = [i not in seen and not seen.add(i) for i in batch.column(0).to_pylist()]
+            yield batch.filter(pa.array(new, pa.bool_()))
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").join(wanted, "key").select("set_id", "text")
-    tokens = cut_lineage(texts.mapInArrow(shingle, "set_id long, tokens binary"), "tokens")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(pack, "key long, packed binary")
+    found = rows.mapInArrow(once, rows.schema).join(wanted, "key").select("set_id", "packed")
+    return found.mapInArrow(once, found.schema)
 
+
+def _split(groups: DataFrame) -> DataFrame:
+    """Add ``part`` and ``parts``: members of a group are dealt to parts of about ``BLOCK``."""
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    split = groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    return groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges ``set_id, root`` that connect all sets that hang together."""
+    blocks = _block_table(docs, n, percent)
+    same = Window.partitionBy("block")
+    groups = blocks.select("set_id", F.min("set_id").over(same).alias("group"), F.max("set_id").over(same).alias("last"))
+    groups = cut_lineage(groups.where("group != last").groupBy("group", "set_id").agg(F.count(F.lit(1)).alias("shared")), "groups")
+
+    wanted = groups.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
+    texts = cut_lineage(_packed_texts(docs, wanted), "texts")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     first = F.col("set_id") == F.col("group")
-    placed = split.withColumn("part", F.explode(F.when(first, everywhere).otherwise(F.array("part"))))
-    opened = cut_lineage(_open_groups(placed.withColumn("other", F.lit(0)).join(tokens, "set_id"), percent), "opened")
+
+    def with_first(split):
+        placed = split.withColumn("part", F.explode(F.when(first, everywhere).otherwise(F.array("part"))))
+        return _open_groups(placed.select("group", "part", F.lit(0).alias("other"), "set_id"), texts, n, percent)
+
+    # Copies meet in many groups. Each set first goes only to the group it shares most blocks with;
+    # groups whose members hang together after that need not be opened.
+    nearest = groups.where(~first).groupBy("set_id").agg(F.max(F.struct("shared", "group")).alias("_n")).select(
+        "set_id", "_n.group")
+    leaders = nearest.select(F.col("group").alias("set_id"), "group").distinct()
+    near = cut_lineage(with_first(_split(nearest.unionByName(leaders))), "nearest")
+    edges = near.where("set_id != root").select("set_id", "root")
+    labels = connected_components(edges, "set_id", "root").select(F.col("node").alias("set_id"), F.col("root").alias("label"))
+    met = near.select("group", "set_id").distinct().withColumn("met", F.lit(True))
+    known = groups.join(labels, "set_id", "left").join(met, ["group", "set_id"], "left").withColumn(
+        "label", F.coalesce("label", "set_id"))
+    apart = known.groupBy("group").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("met").alias("met"), F.count(F.lit(1)).alias("size")
+    ).where((F.col("low") != F.col("high")) & ((F.col("met") < F.col("size")) | (F.col("size") > BLOCK)))
+    split = cut_lineage(_split(groups.join(apart.select("group"), "group", "left_semi")), "apart")
+    opened = cut_lineage(with_first(split), "opened")
 
     # members of large groups that do not hang on the first one meet all other blocks
     large = split.where("parts > 1")
@@ -193,8 +248,8 @@ def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     asked = left.select("group", "other").distinct()
     pairs = large.select("group", "part", "set_id").join(asked, "group").unionByName(
         left.select("group", F.explode(everywhere).alias("part"), "set_id", "other")).distinct()
-    met = _open_groups(pairs.join(tokens, "set_id"), percent)
-    return opened.unionByName(met).where("set_id != root").select("set_id", "root")
+    across = _open_groups(pairs, texts, n, percent)
+    return edges.unionByName(opened.unionByName(across).where("set_id != root").select("set_id", "root"))
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -206,7 +261,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     without words, NULL texts included, are linked with nothing. ``key`` is
     ``xxhash64(doc_id, text)``; repeated rows share it.
     """
-    sets = cut_lineage(_set_table(docs, n, percent), "sets")
+    sets = cut_lineage(_set_table(docs, n), "sets")
     roots = connected_components(_links(docs, sets, n, percent), "set_id", "root")
     rows = sets.select("key", "doc_id", "n_shingles", "set_id")
     known = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
