@@ -1,12 +1,17 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped to lines, one per block. Elements that cannot hold the main
-text (menus, adverts, scripts and so on) leave a stretch of empty lines
-behind, and so, to a lesser degree, does every container boundary. Text
-lengths summed over a sliding window of lines then surge where text sets in
-and dive to zero where it ends; the stretch around the highest sum is the main
-text. When the page marks its article, stretches outside it do not compete,
-and a gap inside it (a removed advert) does not cut the rest off.
+text (menus, adverts, scripts and so on) are removed; container boundaries leave
+empty lines. Text lengths summed over a sliding window of lines then surge where
+text sets in and dive to zero where it ends. The stretch with the highest sum
+leads, and every other stretch that belongs to it is joined, in page order:
+
+* Text in ``<article>`` and ``<main>`` weighs more, so it leads over other text of like
+  density, but not over a longer story elsewhere.
+* The element that marks the leading stretch belongs to it whole.
+* On equal terms (neither is marked) a stretch belongs when it surges to running text,
+  or lies between two that do.
+* Text marked apart from the leading stretch belongs when it is about as dense.
 
 Pages are independent rows, so Arrow batches are parsed in the tasks that read
 them, without a shuffle.
@@ -23,6 +28,8 @@ from pyspark.sql import DataFrame
 from billweave.llm.tables import read
 
 WINDOW = 3  # lines whose text lengths are summed
+SURGE = 80  # characters in a window that make running text, unlike menu entries and imprints
+MARKED_WEIGHT = 2  # of text in <article> and <main>
 
 # elements whose content is never main text
 DROPPED = frozenset(
@@ -40,31 +47,38 @@ BLOCKS = CONTAINERS | frozenset(
     "p br hr h1 h2 h3 h4 h5 h6 li tr td th dt dd pre address figcaption caption thead tbody tfoot details summary "
     "title html".split()
 )
+# of the dropped elements, those that end a line; the others stand inside one
+DROPPED_BLOCKS = BLOCKS | frozenset("nav header footer aside form head dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAME = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, in_article)`` lines of a page; empty lines are gaps."""
+    """Collects ``(text, mark)`` lines of a page; empty lines are gaps.
+
+    ``mark`` numbers the innermost ``<article>`` or ``<main>`` around the line, 0 if there is none;
+    ``outside`` has the mark around each of them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines, self._text = [], []
-        self._open = []  # [tag, dropped, article]
-        self._dropped = self._article = 0
+        self._open = []  # [tag, dropped, mark outside]
+        self._dropped = self._mark = 0
+        self.outside = [0]
+        self._heading = False  # the last line is a heading: it belongs to what follows
 
-    def _break(self, gap: int = 0):
+    def _break(self, gap: int = 0, heading: bool = False):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.lines.append((text, self._article > 0))
-        self.lines.extend([("", self._article > 0)] * gap)
+            self.lines.append((text, self._mark))
+            self._heading = heading
+        if gap >= WINDOW or not self._heading:
+            self.lines.extend([("", self._mark)] * gap)
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS and not self._dropped:
-            self._break(gap=tag in CONTAINERS)
-        if tag in VOID:
-            return
         dropped = tag in DROPPED
         if not dropped and tag not in ("html", "body", "article", "main"):
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
@@ -72,12 +86,16 @@ class _Lines(HTMLParser):
         elif tag == "article" and attrs:
             marks = " ".join(v for k, v in attrs if k in ("class", "id") and v)
             dropped = not {"comment", "comments", "related"}.isdisjoint(_NAME.findall(marks.lower()))
-        article = tag in ("article", "main") and not dropped
-        if dropped and not self._dropped:
-            self._break(gap=WINDOW)
-        self._open.append((tag, dropped, article))
+        marked = tag in ("article", "main") and not dropped and not self._dropped
+        if not self._dropped and tag in (DROPPED_BLOCKS if dropped else BLOCKS):
+            self._break(gap=WINDOW if marked else tag in CONTAINERS or (dropped and tag not in VOID))
+        if tag in VOID:
+            return
+        self._open.append((tag, dropped, self._mark))
         self._dropped += dropped
-        self._article += article
+        if marked:
+            self.outside.append(self._mark)
+            self._mark = len(self.outside) - 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in BLOCKS and not self._dropped:
@@ -87,11 +105,13 @@ class _Lines(HTMLParser):
         if all(tag != entry[0] for entry in reversed(self._open)):
             return
         if tag in BLOCKS and not self._dropped:
-            self._break(gap=tag in CONTAINERS)
+            self._break(gap=tag in CONTAINERS, heading=tag in HEADINGS)
         while self._open:  # elements left open inside end with it
-            name, dropped, article = self._open.pop()
+            name, dropped, mark = self._open.pop()
             self._dropped -= dropped
-            self._article -= article
+            if mark != self._mark:
+                self._break(gap=WINDOW)
+                self._mark = mark
             if name == tag:
                 break
 
@@ -104,28 +124,46 @@ class _Lines(HTMLParser):
         self._break()
 
 
+def _stretches(lines: list) -> list:
+    """``(peak, mark, texts)`` of every stretch from a surge to the next dive."""
+    found, texts, mark, peak, total = [], [], 0, 0, 0
+    weights = [len(text) * (MARKED_WEIGHT if inside else 1) for text, inside in lines] + [0] * WINDOW
+    for at, weight in enumerate(weights):
+        total += weight - (weights[at - WINDOW] if at >= WINDOW else 0)
+        if weight:
+            text, mark = lines[at]
+            texts.append(text)
+        peak = max(peak, total)
+        if total == 0 and texts:  # dive: the window holds no text any more
+            found.append((peak, mark, texts))
+            texts, peak = [], 0
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page: blocks in page order, joined by single spaces."""
     page = _Lines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
-    if any(text and inside for text, inside in lines):
-        # the page says where its article is: its lines are one stretch, gaps and all
-        return " ".join(text for text, inside in lines if text and inside)
-    best, total, stretch, peak, empty = "", 0, [], 0, WINDOW
-    lengths = [len(text) for text, _ in lines] + [0] * WINDOW
-    for at, length in enumerate(lengths):
-        total += length - (lengths[at - WINDOW] if at >= WINDOW else 0)
-        if length:
-            stretch.append(lines[at][0])
-        if total > peak:
-            peak = total
-        if total == 0 and stretch:  # dive: the window holds no text any more
-            if peak > empty:
-                best, empty = " ".join(stretch), peak
-            stretch, peak = [], 0
-    return best
+    stretches = _stretches(page.lines)
+    if not stretches:
+        return ""
+    lead = max(range(len(stretches)), key=lambda i: stretches[i][0])
+    top, home, _ = stretches[lead]
+    around, mark = set(), home  # the marked elements that hold the leading stretch
+    while mark:
+        around.add(mark)
+        mark = page.outside[mark]
+
+    def belongs(peak, mark):
+        return mark in around or (peak >= SURGE if mark == home else peak * 2 >= top)
+
+    kept = [i == lead or belongs(peak, mark) for i, (peak, mark, _) in enumerate(stretches)]
+    if not home:  # short paragraphs between parts of the story
+        story = [i for i, (_, mark, _) in enumerate(stretches) if kept[i] and not mark]
+        for i in range(story[0], story[-1]):
+            kept[i] = kept[i] or not stretches[i][1]
+    return " ".join(text for keep, (_, _, texts) in zip(kept, stretches) if keep for text in texts)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -23,3 +23,27 @@ def test_odd_pages(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(got) == len(rows)
     assert {r.page_id: r.text for r in got if r.page_id in (1, 2, 4, 5)} == {1: "", 2: "", 4: "just text", 5: "deep"}
+
+
+def test_whole_story_around_adverts_and_sections():
+    parts = [f"Part {i} of the story " + "goes on for quite a few more words " * (9 - i) for i in range(5)]
+    first, second, third, fourth, fifth = (" ".join(p.split()) for p in parts)
+    page = f"""<body><div><ul><li>Start<li>Contact</ul></div><div></div>
+    <div><section><div><p>{first} <span class="ad">Buy now</span>to the end.</p><div class="ad">Buy now</div><p>{second}</p></div></section>
+    <section><div><p>Short.</p></div></section><section><div><p>{third}</p><aside>See also</aside><p>{fourth}</p></div></section>
+    <section><div><p>{fifth}</p></div></section></div><div></div><div>Imprint</div></body>"""
+    assert main_text(page) == f"{first} to the end. {second} Short. {third} {fourth} {fifth}"
+
+
+def test_marked_teaser_does_not_hide_the_story():
+    text = " ".join(("A long paragraph of the story, with many words in it. " * 4).split())
+    teaser = "<article><h2>Other news</h2><p>Read this as well.</p></article>"
+    assert main_text(f"<body>{teaser}<div><p>{text}</p><p>{text}</p></div></body>") == f"{text} {text}"
+    assert main_text(f"<main>{teaser}<div><p>{text}</p><p>{text}</p></div>{teaser}</main>") == f"{text} {text}"
+
+
+def test_short_parts_of_the_marked_article_stay():
+    text = " ".join(("A long paragraph of the story, with many words in it. " * 4).split())
+    page = f"""<div>Welcome</div><main><h1>Title</h1><article><div><div>By us</div></div><div><div><p>{text}</p></div></div>
+    <section><div><div><p>The end.</p></div></div></section></article></main><div>Imprint</div>"""
+    assert main_text(page) == f"Title By us {text} The end."
