@@ -252,6 +252,20 @@ def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     return edges.unionByName(opened.unionByName(across).where("set_id != root").select("set_id", "root"))
 
 
+def _components(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``key, doc_id, n_shingles, root, component_id`` for every row; ``root`` names the component, NULL without words."""
+    sets = cut_lineage(_set_table(docs, n), "sets")
+    roots = connected_components(_links(docs, sets, n, percent), "set_id", "root")
+    rows = sets.select("key", "doc_id", "n_shingles", "set_id")
+    known = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    labelled = cut_lineage(known.join(roots, known["set_id"] == roots["node"], "left").select(
+        "set_id", "first", F.coalesce("root", "set_id").alias("root")), "labels")
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
+    of_set = labelled.join(smallest, "root").select("set_id", "root", "component_id")
+    return rows.join(of_set, "set_id", "left").select(
+        "key", "doc_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``key, doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -261,26 +275,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     without words, NULL texts included, are linked with nothing. ``key`` is
     ``xxhash64(doc_id, text)``; repeated rows share it.
     """
-    sets = cut_lineage(_set_table(docs, n), "sets")
-    roots = connected_components(_links(docs, sets, n, percent), "set_id", "root")
-    rows = sets.select("key", "doc_id", "n_shingles", "set_id")
-    known = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    labelled = cut_lineage(known.join(roots, known["set_id"] == roots["node"], "left").select(
-        "set_id", "first", F.coalesce("root", "set_id").alias("root")), "labels")
-    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_set = labelled.join(smallest, "root").select("set_id", "component_id")
-    return rows.join(of_set, "set_id", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _components(docs, n, percent).drop("root")
 
 
 def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its component; columns unchanged.
+    """One row of ``docs`` per component, that with the smallest ``doc_id`` (NULL last); columns unchanged.
 
-    Rows without a ``doc_id`` stay. Of rows that repeat id and text, one stays.
+    Documents without words are linked with nothing: of these, only rows that repeat id and text go.
     """
-    found = similar_documents(docs, n, percent).where(F.col("component_id").eqNullSafe(F.col("doc_id")))
-    kept = found.select(F.col("key").alias("_key")).distinct()
-    return docs.join(kept, F.xxhash64("doc_id", "text") == F.col("_key"), "left_semi")
+    alone = F.when(F.col("root").isNull(), F.col("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = _components(docs, n, percent).groupBy("root", alone.alias("alone")).agg(first.alias("first")).select(
+        F.col("first.key").alias("_kept"))
+
+    def once(batches):
+        seen = set()  # a row delivered many times leaves each task once, so its copies do not pile up in one
+        for batch in batches:
+            new = [i not in seen and not seen.add(i) for i in batch.column("_key").to_pylist()]
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    rows = keyed.mapInArrow(once, keyed.schema).join(kept, F.col("_key") == F.col("_kept"), "left_semi")
+    return rows.dropDuplicates(["_key"]).drop("_key")
 
 
 def document_components(spark, root: str) -> DataFrame:

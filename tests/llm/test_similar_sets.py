@@ -61,3 +61,13 @@ def test_one_document_per_component_stays(spark):
     assert kept.columns == docs.columns
     assert {0, 1, 2, 300, 301, 306} <= set(ids) and not {100, 107, 200, 207} & set(ids)
     assert similar_sets.keep_one_per_component(docs.where(F.lit(False))).count() == 0
+
+
+def test_repeated_rows_and_shared_ids_leave_one_row(spark):
+    rng = random.Random(4)
+    story, other, third = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, story), (1, story), (1, story + " end"), (2, story), (None, other), (None, other), (None, other + " end"),
+            (3, third), (3, third), (4, None), (4, None), (5, ""), (None, None)]
+    kept = similar_sets.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [1, 3, 4, 5, None, None]
+    assert sum((r.text or "").startswith(other) for r in kept) == 1
