@@ -25,7 +25,8 @@ WEIGHTS = (3, 1, 2)
 BUDGET_PERCENT = 150
 MAX_COPIES = 2
 SEED = 42
-BINS = 1024
+BIN_BITS = 10  # leading bits of a document's place in the seeded order
+FIRST, LAST = -2**63, 2**63 - 1
 
 
 def capped_targets(sizes: dict, weights: dict, budget: float, max_copies: int = MAX_COPIES) -> dict:
@@ -94,62 +95,75 @@ def route(capacity: dict, quotas: dict, max_copies: int = MAX_COPIES) -> dict:
         lacking[source] -= moved
 
 
+def _fill(units: DataFrame, shares: dict) -> DataFrame:
+    """The ``pattern, order`` of ``units`` (``pattern, order, words``) that fill each pattern's share.
+
+    Units are gone through in order and taken while they fit; one that does not is skipped. Each
+    round takes all up to the next skipped one, found by sums per bin and then inside one bin, and
+    looks on only among those no larger than what is left, until none fits.
+    """
+    spark = units.sparkSession
+    spans = []  # (pattern, first and last order, largest size taken between them)
+    state = {p: (FIRST, share) for p, share in shares.items() if share > 0}
+    while state:
+        now = spark.createDataFrame([(list(p), *v) for p, v in state.items()], "_p array<string>, start long, gap long")
+        fitting = units.join(F.broadcast(now), F.col("pattern") == F.col("_p")).where(
+            (F.col("order") >= F.col("start")) & (F.col("words") <= F.col("gap"))
+        ).withColumn("bin", F.shiftright("order", 64 - BIN_BITS))
+        by_bin = {}
+        for b in fitting.groupBy("pattern", "bin").agg(F.sum("words").alias("words")).collect():
+            by_bin.setdefault(tuple(b.pattern), []).append((b.bin, b.words))
+        cuts = []
+        for pattern, bins in by_bin.items():
+            room = state[pattern][1]
+            for bin_, words in sorted(bins):
+                if words > room:
+                    cuts.append((list(pattern), bin_, room))
+                    break
+                room -= words
+            else:
+                spans.append((list(pattern), state[pattern][0], LAST, state[pattern][1]))
+        if not cuts:
+            break
+        cut = spark.createDataFrame(cuts, "_c array<string>, cut long, room long")
+        running = F.sum("words").over(Window.partitionBy("pattern").orderBy("order"))
+        edge = fitting.join(F.broadcast(cut), (F.col("pattern") == F.col("_c")) & (F.col("bin") == F.col("cut"))).withColumn(
+            "running", running)
+        fits = F.col("running") <= F.col("room")
+        ends = edge.groupBy("pattern", "room").agg(
+            F.min(F.when(~fits, F.col("order"))).alias("skipped"), F.max(F.when(fits, F.col("running"))).alias("taken")).collect()
+        before, state = state, {}
+        for e in ends:
+            pattern = tuple(e.pattern)
+            spans.append((e.pattern, before[pattern][0], e.skipped - 1, before[pattern][1]))
+            left = e.room - (e.taken or 0)
+            if left and e.skipped < LAST:
+                state[pattern] = (e.skipped + 1, left)
+    taken = spark.createDataFrame(spans, "_p array<string>, start long, end long, most long")
+    return units.join(F.broadcast(taken), (F.col("pattern") == F.col("_p")) & F.col("order").between(
+        F.col("start"), F.col("end")) & (F.col("words") <= F.col("most"))).select("pattern", "order")
+
+
 def take_documents(docs: DataFrame, given: dict, seed: int = SEED) -> DataFrame:
     """Add ``copies`` to ``docs`` (``pattern, size`` and the key columns ``key``).
 
     Every document of a pattern is taken ``given // words`` times; the rest
     goes to documents in seeded order. Where the next document would not fit,
-    smaller ones fill the gap, so the sum comes near the share.
+    later ones fill the gap, until what is left is smaller than any of them.
+    Rows that repeat a key are taken together.
     """
     spark = docs.sparkSession
-    order = F.xxhash64(F.lit(seed), "key")
-    docs = docs.withColumns({"order": order, "bin": F.pmod(order, F.lit(BINS)), "scale": F.length(F.bin("size"))})
-    bins = docs.groupBy("pattern", "bin").agg(F.sum("size").alias("words")).collect()
-    totals, by_bin = {}, {}
-    for b in bins:
-        totals[tuple(b.pattern)] = totals.get(tuple(b.pattern), 0) + b.words
-        by_bin.setdefault(tuple(b.pattern), []).append((b.bin, b.words))
-    plan = []
-    for pattern, words in totals.items():
-        full, rest = divmod(int(given.get(pattern, 0)), words) if words else (0, 0)
-        below = 0
-        for bin_, size in sorted(by_bin[pattern]):
-            if below + size > rest:
-                break
-            below += size
-        plan.append((list(pattern), int(full), int(bin_), int(rest - below)))
-    plan = spark.createDataFrame(plan, "_p array<string>, full int, cut int, gap long")
-    joined = docs.join(F.broadcast(plan), F.col("pattern") == F.col("_p")).drop("_p")
-    # inside the bin where the share ends, documents go in order while they fit
-    edge = joined.where((F.col("bin") == F.col("cut")) & (F.col("size") > 0))
-    running = F.sum("size").over(Window.partitionBy("pattern").orderBy("order", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    edge = edge.withColumn("running", running).where(F.col("running") <= F.col("gap"))
-    edge_taken = edge.groupBy("pattern").agg(F.max("running").alias("words"), F.max("order").alias("last"))
-    at_edge = {tuple(r.pattern): (r.words, r["last"]) for r in edge_taken.collect()}
-    cuts = {tuple(r["_p"]): r for r in plan.collect()}
-    # a few candidates of every size class beyond the edge fill what is left
-    beyond = joined.where((F.col("bin") > F.col("cut")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-    fillers = beyond.groupBy("pattern", "scale").agg(
-        F.max(F.struct("size", "order")).alias("large"), F.min(F.struct("size", "order")).alias("small")
-    ).collect()
-    extra, left = [], {p: r.gap - at_edge.get(p, (0, None))[0] for p, r in cuts.items()}
-    choices = {(tuple(f.pattern), *f[k]) for f in fillers for k in ("large", "small")}
-    for pattern, size, order_ in sorted(choices, key=lambda c: (c[1], c[2]), reverse=True):
-        if size <= left[pattern]:
-            left[pattern] -= size
-            extra.append((order_, list(pattern)))
-    extra = spark.createDataFrame(extra, "_order long, _pattern array<string>").withColumn("_extra", F.lit(1))
-    last = spark.createDataFrame([(list(p), v[1]) for p, v in at_edge.items()], "_lp array<string>, last long")
-    marked = joined.join(F.broadcast(last), F.col("pattern") == F.col("_lp"), "left").join(
-        F.broadcast(extra), (F.col("order") == F.col("_order")) & (F.col("pattern") == F.col("_pattern")), "left"
-    )
-    once_more = (F.col("bin") < F.col("cut")) | (
-        (F.col("bin") == F.col("cut")) & F.coalesce(F.col("order") <= F.col("last"), F.lit(False))
-    ) | F.col("_extra").isNotNull()
-    return marked.withColumn("copies", F.col("full") + once_more.cast("int")).drop(
-        "_lp", "last", "_order", "_pattern", "_extra", "full", "cut", "gap", "order", "bin", "scale"
-    )
+    docs = docs.withColumn("order", F.xxhash64(F.lit(seed), "key"))
+    units = cut_lineage(docs.groupBy("pattern", "order").agg(F.sum("size").alias("words")).where("words > 0"), "units")
+    totals = {tuple(r.pattern): r.words for r in units.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
+    shares = {p: divmod(int(given.get(p, 0)), words) for p, words in totals.items()}
+    full = spark.createDataFrame([(list(p), full) for p, (full, _) in shares.items()], "_f array<string>, full int")
+    more = _fill(units, {p: rest for p, (_, rest) in shares.items()}).select(
+        F.col("pattern").alias("_pattern"), F.col("order").alias("_order"))
+    marked = docs.join(F.broadcast(full), F.col("pattern") == F.col("_f"), "left").join(
+        more, (F.col("order") == F.col("_order")) & (F.col("pattern") == F.col("_pattern")), "left")
+    once_more = (F.col("_order").isNotNull() & (F.col("size") > 0)).cast("int")
+    return marked.withColumn("copies", F.coalesce("full", F.lit(0)) + once_more).drop("_f", "full", "_pattern", "_order", "order")
 
 
 def word_count(text: Column) -> Column:

@@ -37,3 +37,16 @@ def test_rows_come_as_often_as_taken(spark):
     mixed = mixing.sample_mixture(docs)
     assert mixed.columns == docs.columns and mixed.count() > docs.count()
     assert mixing.sample_mixture(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_share_is_filled_beside_a_very_long_document(spark, repeats):
+    # one document holds most words; whatever the order, the short ones fill what it leaves
+    docs = spark.createDataFrame([(i, 50 + i % 450) for i in range(1500)] + [(-1, 400_000)], "key long, size long")
+    docs = docs.selectExpr("key", "array('a') pattern", "size", f"explode(sequence(1, {repeats})) n").drop("n")
+    for seed in range(4):
+        for share in (300_000 * repeats, 450_000 * repeats):
+            rows = mixing.take_documents(docs, {("a",): share}, seed).collect()
+            left = share - sum(r.size * r.copies for r in rows)
+            assert len(rows) == 1501 * repeats and left >= 0
+            assert all(r.size * repeats > left for r in rows if not r.copies)
