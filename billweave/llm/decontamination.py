@@ -3,10 +3,12 @@
 The index is partitioned by document: a document's word array is its positional
 posting table, so posting lists of one document meet without a shuffle. A
 benchmark item is cut into windows of consecutive words. For each window the
-term that is rarest in the documents is looked up first; a posting of that
+terms that are rarest in the documents are looked up first; a posting of such a
 term, moved back by the term's offset, is a candidate start, and only there
 are the other terms compared at their own offsets. Equal terms make an exact
-phrase; most terms within a few words make a proximity match.
+phrase; most terms within a few words make a proximity match. A proximity match
+may lack some terms, so one more than that many are looked up: at least one of
+them is in every match.
 
 Windows are the queries and are broadcast in blocks of ``WINDOWS_PER_BLOCK``,
 so the broadcast side has a fixed bound and documents are never shuffled,
@@ -29,7 +31,7 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 WINDOW = 10
 SLOP = 3  # words by which a proximity match may stretch on either side
 NEAR_PERCENT = 80  # share of a window's terms that a proximity match holds
-WINDOWS_PER_BLOCK = 200_000  # about 20 MB of terms
+WINDOWS_PER_BLOCK = 200_000  # about 20 MB of terms for each term looked up
 
 
 def _words(text: Column) -> Column:
@@ -50,50 +52,50 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     ).distinct()
 
 
-def _with_rarest_term(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``key`` and ``offset`` of each window's rarest term that the documents hold; windows without one are dropped."""
-    placed = windows.select("item_id", "terms", F.posexplode("terms").alias("offset", "term")).withColumn(
-        "key", F.lower("term")
-    )
-    postings = docs.select(F.explode(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("key"))
-    frequency = postings.join(F.broadcast(placed.select("key").distinct()), "key").groupBy("key").count()
-    rarest = placed.join(frequency, "key").groupBy("item_id", "terms").agg(
-        F.min(F.struct("count", "offset", "key")).alias("rarest")
-    )
-    return rarest.select("item_id", "terms", "rarest.offset", "rarest.key")
+def _anchors(windows: DataFrame, docs: DataFrame, near: bool) -> DataFrame:
+    """``item_id, terms, key, offset``: the terms to look up for each window, at every offset they have in it.
 
-
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    Windows with more terms that no document holds than a match may lack are dropped.
+    """
+    keys = windows.select(F.explode("terms").alias("key")).distinct()
+    postings = docs.select(F.explode(_words(_fold(F.col("text")))).alias("key"))
+    frequency = postings.join(F.broadcast(keys), "key").groupBy("key").count()
+    found = windows.select("item_id", "terms", F.explode("terms").alias("key")).join(frequency, "key", "left").groupBy(
+        "item_id", "terms").agg(F.sort_array(F.collect_set(F.when(F.col("count") > 0, F.struct("count", "key")))).alias("found"))
+    distinct = F.size(F.array_distinct("terms"))
+    may_lack = F.floor(distinct * (100 - NEAR_PERCENT) / 100).cast("int") if near else F.lit(0)
+    lookups = may_lack + 1 - (distinct - F.size("found"))
+    rarest = found.where(lookups > 0).select("item_id", "terms", F.explode(F.slice("found", F.lit(1), lookups)["key"]).alias("key"))
+    return rarest.select("*", F.posexplode("terms").alias("offset", "term")).where("term = key").drop("term")
+
+
+def find_windows(docs: DataFrame, windows: DataFrame, near: bool = True) -> DataFrame:
     """``row_key, item_id, start, n_terms, exact`` for every match of ``windows`` in ``docs``.
 
     ``start`` is the 0-based word position of the (expected) first term.
-    ``row_key`` comes from ``row_key()``.
+    ``row_key`` comes from ``row_key()``. Without ``near`` only exact matches are looked for.
     """
     windows = cut_lineage(windows, "windows")
     blocks = max(1, -(-windows.count() // WINDOWS_PER_BLOCK))
     found = []
     for block in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("terms"), F.lit(blocks)) == block)
-        anchored = cut_lineage(_with_rarest_term(part, docs), "anchors")
-        postings = docs.select(row_key().alias("row_key"), _words(F.col("text")).alias("words")).select(
+        anchored = cut_lineage(_anchors(part, docs, near), "anchors").withColumn(
+            "needed", F.size(F.array_distinct("terms")) * NEAR_PERCENT)
+        postings = docs.select(row_key().alias("row_key"), _words(_fold(F.col("text"))).alias("words")).select(
             "row_key", "words", F.posexplode("words").alias("at", "word")
         )
-        # Written before the terms are compared: a comparison merged into the join would
-        # make Spark copy the whole word array for every posting instead of every match.
-        start = F.col("at") - F.col("offset")
+        # The comparison has no lambda functions: with one, Spark would leave generated code
+        # and copy the whole word array for every posting.
+        start, terms = F.col("at") - F.col("offset"), F.size("terms")
         first = F.greatest(start - SLOP, F.lit(0))
-        around = F.slice("words", first + 1, F.greatest(start + F.size("terms") + SLOP - first, F.lit(0)))
-        candidates = cut_lineage(postings.join(F.broadcast(anchored), F.lower("word") == F.col("key")).select(
-            "row_key", "item_id", "terms", start.alias("start"), first.alias("first"), around.alias("around")
-        ), "candidates").withColumn("around", F.transform("around", _fold))
-        terms = F.size("terms")
-        phrase = F.slice("around", F.col("start") - F.col("first") + 1, terms)
-        exact = (F.col("start") >= 0) & (F.when(F.col("start") >= 0, phrase) == F.col("terms"))
-        near = F.size(F.array_intersect("around", "terms")) * 100 >= F.size(F.array_distinct("terms")) * NEAR_PERCENT
-        found.append(candidates.where(exact | near).select(
-            "row_key", "item_id", "start", terms.alias("n_terms"), exact.alias("exact")
+        around = F.slice("words", first + 1, F.greatest(start + terms + SLOP - first, F.lit(0)))
+        exact = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, terms) == F.col("terms"))
+        matched = F.size(F.array_intersect(around, "terms")) * 100 >= F.col("needed") if near else exact
+        found.append(postings.join(F.broadcast(anchored), (F.col("word") == F.col("key")) & matched).select(
+            "row_key", "item_id", start.alias("start"), terms.alias("n_terms"), exact.alias("exact")
         ))
-    return functools.reduce(DataFrame.unionByName, found)
+    return functools.reduce(DataFrame.unionByName, found).distinct()
 
 
 def row_key() -> Column:
@@ -142,7 +144,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any exact match, with the columns of ``docs``."""
-    matches = find_windows(docs, item_windows(items)).where("exact").select("row_key").distinct()
+    matches = find_windows(docs, item_windows(items), near=False).select("row_key").distinct()
     return docs.join(matches, row_key() == F.col("row_key"), "left_anti")
 
 

@@ -61,3 +61,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contamination(docs, none).where("contaminated").count() == 0
     assert decontamination.contamination(docs.limit(0), none).count() == 0
+
+
+def test_proximity_matches_tolerate_a_changed_rare_word(spark):
+    terms = "alpha bravo charlie delta echo foxtrot golf hotel india juliett".split()
+    item = " ".join(terms)
+    # every term but the two replaced ones is common; a term that comes twice may lack one of its places
+    docs = [(1, item.replace("echo", "other").replace("golf", "other")), (2, "Echo golf and much else"),
+            (3, "one two three one four five six seven eight nine".replace("one", "other", 1))]
+    docs += [(10 + i, " ".join(t for t in terms[::-1] if t not in ("echo", "golf"))[:12 * (i + 1)]) for i in range(4)]
+    items = [(7, item), (8, "one two three one four five six seven eight nine")]
+    found = decontamination.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    rows = {r.doc_id: (r.n_items, r.n_near_items) for r in found.collect()}
+    assert (rows[1], rows[2], rows[3]) == ((0, 1), (0, 0), (0, 1))
