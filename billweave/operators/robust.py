@@ -41,3 +41,15 @@ def group_medians(df: DataFrame, group_col: str, value_col: str, out: str) -> Da
     return middle.groupBy(group_col).agg(
         ((F.max("_lo") + F.max("_hi")) / 2).alias(out), F.first("n").cast("long").alias("n")
     )
+
+
+def group_lower_medians(df: DataFrame, group_cols: list[str], value_col: str, out: str) -> DataFrame:
+    """``group_cols, out``: the smallest value that at least half of the group's values do not exceed.
+
+    NULL values are ignored. Unlike ``group_medians`` the result is always a value that occurs.
+    """
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = number_rows(counted, order_by=[value_col], id_col="_first", group_by=group_cols, weight="_c")
+    sizes = ranked.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    reached = (F.col("_first") + F.col("_c") - 1) * 2 >= F.col("_n")
+    return ranked.join(sizes, group_cols).where(reached).groupBy(*group_cols).agg(F.min(value_col).alias(out))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billweave.operators.lineage import cut_lineage
+from billweave.sources.delivered_text import RANGE_BYTES, DeliveredText
 
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
@@ -22,27 +22,24 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT_LINES_SCHEMA).parquet(path)
 
 
-def read_text_extract(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+def read_text_extract(spark: SparkSession, path: str, encoding: str | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read delivered text files into ``source_file, line_no, value``.
 
     Only a line feed ends a line; carriage returns belong to the text. File
-    names are kept as delivered. ``encoding`` names a single-byte encoding
-    such as ``ISO-8859-1``; without it files are UTF-8.
+    names are kept as delivered and say nothing about the content. ``encoding`` names a
+    single-byte encoding such as ``ISO-8859-1``; without it files are UTF-8.
 
-    Line numbers count from 1 within each file. Lines are written once with
-    their place in their file block; a line's number is that place plus the
-    lines of earlier blocks, so texts are not shuffled and no file goes through one task.
+    Line numbers count from 1 within each file. Files are read in ranges of
+    ``range_bytes``; a first pass only counts the lines of each, so that texts are neither
+    shuffled nor written and no file goes through one task. There is one count per
+    range, which is small enough to broadcast.
     """
-    value = F.col("value") if encoding is None else F.decode(F.col("value").cast("binary"), encoding)
-    # Spark reports names as parts of a URI, in which a plus sign stands for itself
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    raw = spark.read.option("lineSep", "\n").text(path)
-    located = cut_lineage(raw.select(
-        name.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"), value.alias("value"),
-    ), "delivered-lines")
-    blocks = located.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    line_no = F.col("_before") + F.col("_seq") - F.col("_first") + 1
-    return located.join(blocks, ["source_file", "_block"]).select("source_file", line_no.cast("long").alias("line_no"), "value")
+    spark.dataSource.register(DeliveredText)
+    source = spark.read.format("delivered_text").option("rangeBytes", str(range_bytes))
+    earlier = Window.partitionBy("source_file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = source.option("count", "true").load(path).select(
+        "source_file", "range_start", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    value = F.col("value").cast("string") if encoding is None else F.decode("value", encoding)
+    lines = source.option("count", "false").load(path).join(F.broadcast(ranges), ["source_file", "range_start"])
+    return lines.select("source_file", (F.col("_before") + F.col("place") + 1).alias("line_no"), value.alias("value"))

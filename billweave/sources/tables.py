@@ -79,6 +79,12 @@ SCHEMAS: dict[str, T.StructType] = {
         "id bigint, date timestamp_ntz, bill_id bigint, is_locked int, notes string, uuid string"
     ),
     "bill_ext": _schema("bill_id bigint"),
+    "archived_headers": _schema(
+        "id bigint, archived_at timestamp_ntz, bill_number string, claim_number string, "
+        "provider_tax_id string, provider_last_name string, provider_first_name string, "
+        "provider_license_no string, ppo_id string, date_paid date"
+    ),
+    "payer_statement": _schema("id bigint, bill_id bigint, allowed decimal(19,4)"),
 }
 
 

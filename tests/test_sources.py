@@ -39,18 +39,26 @@ def test_text_extract_keeps_names_and_carriage_returns(spark):
         assert got == [("HIST 1%.dat", 1, "a\rb"), ("HIST 1%.dat", 2, ""), ("HIST 1%.dat", 3, "  c  \r"), ("HIST 1%.dat", 4, "last")]
 
 
-def test_text_extract_numbers_lines_across_file_blocks(spark):
+@pytest.mark.parametrize("range_bytes", [1, 7, 5000, 1 << 20])
+def test_text_extract_numbers_lines_across_byte_ranges(spark, range_bytes):
     folder = _scratch()
-    with open(os.path.join(folder, "long.dat"), "w") as f:
-        f.writelines(f"line {i}\n" for i in range(1, 5001))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
-        got = read_text_extract(spark, folder).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert sorted(r.line_no for r in got) == list(range(1, 5001))
-    assert all(r.value == f"line {r.line_no}" for r in got)
+    lines = ["", "a", "", "line that is longer than a range", "b" * 30, "", ""] if range_bytes < 10 else [f"line {i}" for i in range(5000)]
+    for name, end in (("ends", "\n"), ("open", "")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(["first", *lines, "last"]) + end)
+    got = sorted(tuple(r) for r in read_text_extract(spark, folder, range_bytes=range_bytes).collect())
+    assert got == [(name, i, v) for name in ("ends", "open") for i, v in enumerate(["first", *lines, "last"], 1)]
+
+
+def test_file_names_say_nothing_about_the_content(spark):
+    folder = _scratch()
+    names = ["12:30.dat", "H.gz", "a b+c%20.bz2", "x.parquet"]
+    for name in [*names, "_unfinished", ".hidden", "empty"]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("" if name == "empty" else f"text of {name}\n")
+    got = sorted(tuple(r) for r in read_text_extract(spark, folder).collect())
+    assert got == [(name, 1, f"text of {name}") for name in names]
+    assert read_text_extract(spark, _scratch()).count() == 0
 
 
 def test_table_set_publishes_changes_together(spark):
