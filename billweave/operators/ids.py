@@ -24,7 +24,6 @@ range partition.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from billweave.operators.lineage import cut_lineage
@@ -46,13 +45,9 @@ def _place(df: DataFrame, keys: list, partitions: int | None, weight: str | None
         # rows that repeat the key share a range, so they are dropped there without another shuffle
         ranged = df.select("*", tiebreak).repartitionByRange(n, *distinct_on).dropDuplicates(distinct_on)
         return _write_placed(ranged.sortWithinPartitions(*ordered), ordered, weight)
-    # range bounds are sampled by a job of their own; keeping the input between
-    # that job and the shuffle saves computing it twice
-    source = df.select("*", tiebreak).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_placed(source.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered), ordered, weight)
-    finally:
-        source.unpersist()
+    # range bounds are sampled by a job of their own; a written copy saves computing the input twice
+    source = cut_lineage(df.select("*", tiebreak), "to-number")
+    return _write_placed(source.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered), ordered, weight)
 
 
 def _write_placed(ranged: DataFrame, ordered: list, weight: str | None) -> DataFrame:
@@ -89,7 +84,7 @@ def number_rows(
     stable ranks. With ``group_by``, ranks restart at 1 in every group (NULL
     keys form one group). With ``weight``, a row counts as that many rows.
     With ``distinct_on``, the leading columns of ``order_by``, one row per value
-    of them is kept and the input is scanned twice instead of cached, which suits wide rows.
+    of them is kept and the input is scanned twice instead of written, which suits wide rows.
     """
     group_by = list(group_by or [])
     keys = [F.col(c) if isinstance(c, str) else c for c in group_by + list(order_by)]

@@ -25,11 +25,21 @@ from billweave.functions import (
     to_integer,
 )
 from billweave.operators.ids import next_id_after, next_id_seed, number_rows, sort_key
+from billweave.operators.lineage import cut_lineage
 from billweave.operators.lookups import not_in
 from billweave.plans.claims import EMPLOYER_ID, SOURCE_CODE, resolve_claims
 from billweave.plans.maintenance import IMPORT_BATCH, open_targets
 from billweave.plans.plain_sql import header_ctes, totals_cte
-from billweave.plans.staging import DETAIL_COLUMNS, HEADER_COLUMNS, ExtractSource, stage_detail, stage_header
+from billweave.plans.staging import (
+    DETAIL_COLUMNS,
+    HEADER_COLUMNS,
+    ExtractSource,
+    detail_from_records,
+    header_from_records,
+    stage_detail,
+    stage_header,
+    stage_records,
+)
 from billweave.session import new_run_dir
 from billweave.sources import SCHEMAS, TableSet, read_table
 
@@ -222,16 +232,19 @@ def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 class Staged:
-    """Staged headers (with ids and claims) and detail of one extract."""
+    """Staged headers (with claims and, unless ``ids`` is False, new bill ids) and detail of one extract.
+
+    The record text is parsed once, into a table that headers, detail and totals are read from.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: ImportConfig, bill: DataFrame | None = None, claim: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: ImportConfig, bill: DataFrame | None = None, ids: bool = True):
         src = ExtractSource(spark, data_dir)
-        s = src.slicer()
+        records = cut_lineage(stage_records(src.lines, src.slicer()), "staged-records")
         self.bill = bill if bill is not None else read_table(spark, data_dir, "bill")
-        claim = claim if claim is not None else read_table(spark, data_dir, "claim")
-        ided = assign_ids(stage_header(src.lines, s), self.bill)
-        self.headers = resolve_claims(ided, claim, cfg.source_code, cfg.employer_id)
-        self.detail = stage_detail(src.lines, s)
+        headers = header_from_records(records)
+        headers = assign_ids(headers, self.bill) if ids else headers.withColumn("bill_id", F.lit(None).cast("long"))
+        self.headers = resolve_claims(headers, read_table(spark, data_dir, "claim"), cfg.source_code, cfg.employer_id)
+        self.detail = detail_from_records(records)
         self.totals = source_totals(self.detail)
         self.cfg = cfg
 
@@ -415,15 +428,15 @@ COMPARED_BILL_COLUMNS = [
 def reloaded_bill_differences(spark: SparkSession, data_dir: str, cfg: ImportConfig | None = None) -> DataFrame:
     """For bills already loaded whose account reappears in the extract, the columns that would now differ.
 
-    Each such header is rebuilt as the import would build it (claim resolved,
-    totals from its records) and compared column by column with the loaded
+    Each such header with a claim is rebuilt as the import would build it (claim
+    resolved, totals from its records) and compared column by column with the loaded
     bill of the same account (case and trailing spaces ignored). A NULL on one
     side and a value on the other counts as a change. One row per changed
     column, values shown as text.
     """
     cfg = cfg or ImportConfig()
-    st = Staged(spark, data_dir, cfg)
-    rebuilt = bill_rows(st.headers.join(st.totals, "BillID", "inner"), cfg)
+    st = Staged(spark, data_dir, cfg, ids=False)
+    rebuilt = bill_rows(st.headers.where("claim_id is not null").join(st.totals, "BillID", "inner"), cfg)
     rebuilt = rebuilt.select(text_key("account_number").alias("_acct"), *[F.col(c).alias(f"x_{c}") for c in COMPARED_BILL_COLUMNS])
     loaded = st.bill.select("id", "account_number", text_key("account_number").alias("_acct"),
                             *[F.col(c).alias(f"b_{c}") for c in COMPARED_BILL_COLUMNS])

@@ -47,10 +47,7 @@ SELECT d.id, d.cpt_code, d.ratio, d.median_ratio FROM d JOIN mad USING (cpt_code
 FEATURES = ["code_ratio", "state_ratio", "provider_ratio", "log_charges", "units"]
 
 
-def _encode(train: DataFrame, key: str, name: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Smoothed mean ratio per key: a target encoding learned from training lines only."""
-    stats = train.groupBy(key).agg(F.sum("ratio").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return stats.select(key, ((F.col("_s") + F.lit(prior * weight)) / (F.col("_n") + F.lit(weight))).alias(name))
+PRIOR_LINES = 20.0  # how many lines of average ratio a code, state or provider starts with
 
 
 def training_lines(bill_line: DataFrame, bill: DataFrame) -> DataFrame:
@@ -84,22 +81,23 @@ class AllowedModel:
         from pyspark.ml.regression import GBTRegressor
 
         self.prior = float(train.agg(F.avg("ratio")).first()[0] or 0.0)
-        self.encoders = [
-            _encode(train, "code", "code_ratio", self.prior),
-            _encode(train, "state", "state_ratio", self.prior),
-            _encode(train, "provider", "provider_ratio", self.prior),
-        ]
+        self.sums = {
+            key: train.groupBy(key).agg(F.sum("ratio").alias("_sum"), F.count(F.lit(1)).alias("_lines"))
+            for key in ("code", "state", "provider")
+        }
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         gbt = GBTRegressor(labelCol="ratio", featuresCol="features", maxIter=self.max_iter, maxDepth=self.max_depth, seed=self.seed)
-        self.model = Pipeline(stages=[assembler, gbt]).fit(self._features(train))
+        self.model = Pipeline(stages=[assembler, gbt]).fit(self._features(train, training=True))
         return self
 
-    def _features(self, df: DataFrame) -> DataFrame:
+    def _features(self, df: DataFrame, training: bool = False) -> DataFrame:
+        """Mean ratio of the lines with the same code, state and provider; a training line's own ratio stays out."""
         out = df
-        for enc, key in zip(self.encoders, ["code", "state", "provider"]):
-            out = out.join(enc, key, "left")
-        fill = {c: self.prior for c in ["code_ratio", "state_ratio", "provider_ratio"]}
-        return out.withColumn("log_charges", F.log1p(F.greatest(F.col("charges"), F.lit(0.0)))).fillna(fill)
+        for key, sums in self.sums.items():
+            own, one = (F.col("ratio"), F.lit(1)) if training else (F.lit(0.0), F.lit(0))
+            mean = (F.col("_sum") - own + self.prior * PRIOR_LINES) / (F.col("_lines") - one + PRIOR_LINES)
+            out = out.join(sums, key, "left").withColumn(f"{key}_ratio", F.coalesce(mean, F.lit(self.prior))).drop("_sum", "_lines")
+        return out.withColumn("log_charges", F.log1p(F.greatest(F.col("charges"), F.lit(0.0))))
 
     def price(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_ratio`` and ``predicted_allowed`` (never negative)."""

@@ -336,32 +336,22 @@ SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size F
 
 
 def update_provider_license(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence numbers for the registry's new providers, taken from the headers that name them.
+    """Licence numbers for the registry's new providers, taken from the archived headers that name them.
 
-    The extract carries no licence field; the provider identifier that the
-    review vendor sends with each bill header (Provider ID) is the number
-    used. Headers name a provider when first + ' ' + last name and tax id
-    match (case and trailing spaces ignored). When headers disagree, the
-    smallest identifier is taken and ``candidates`` says how many there were.
+    A header names a provider when first + ' ' + last name and tax id match
+    (case and surrounding spaces ignored). The number on the latest such header
+    that has one is taken; ``candidates`` says how many different numbers there were.
     """
-    src = ExtractSource(spark, data_dir)
-    s = src.slicer()
-    named = slice_records(
-        src.lines,
-        [
-            fit_width(compose_text(s.raw("ProviderFirstName"), F.lit(" "), s.raw("ProviderLastName")), 100).alias("_name"),
-            fit_width(strip_chars(s.raw("ProviderTaxID"), "-"), 9).alias("_tax"),
-            s.raw("ProviderID").alias("_lic"),
-        ],
-    ).where(F.col("_lic") != "")
-    per_key = named.groupBy(text_key("_name").alias("_nk"), text_key("_tax").alias("_tk")).agg(
-        F.min("_lic").alias("license_no"), F.countDistinct("_lic").alias("candidates")
+    headers = read_table(spark, data_dir, "archived_headers").where("trim(provider_license_no) != ''")
+    name = F.concat_ws(" ", "provider_first_name", "provider_last_name")
+    known = headers.groupBy(F.upper(F.trim(name)).alias("_name"), F.upper(F.trim("provider_tax_id")).alias("_tax")).agg(
+        F.max(F.struct("archived_at", "id", F.trim("provider_license_no").alias("license_no"))).alias("_latest"),
+        F.count_distinct(F.trim("provider_license_no")).alias("candidates"),
     )
     new = _new_registry_rows(spark, data_dir)
-    joined = new.join(per_key, (text_key(new["name"]) == F.col("_nk")) & (text_key(new["tax_id"]) == F.col("_tk")), "left")
-    return joined.select(
-        "id", "name", "tax_id", fit_width("license_no", 10).alias("license_no"),
-        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+    same = (F.upper(F.trim("name")) == F.col("_name")) & (F.upper(F.trim("tax_id")) == F.col("_tax"))
+    return new.join(known, same, "left").select(
+        "id", "name", "tax_id", "_latest.license_no", F.coalesce("candidates", F.lit(0)).alias("candidates")
     )
 
 

@@ -53,7 +53,7 @@ def usual_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     charges, units = s.raw("Charges"), s.raw("NumberDone")
     lines = project_records(src.lines, [
         s.raw("ReviewStateClaim").alias("state"), strip_chars(s.raw("ProcedureCodeorServiceCode"), "-").alias("code"),
-        F.when(is_signed_decimal(charges), charges.try_cast("decimal(22,11)")).alias("_charges"),
+        F.when(is_signed_decimal(charges), charges.try_cast("decimal(23,11)")).alias("_charges"),
         F.when(is_signed_decimal(units), units.try_cast("decimal(5,2)")).alias("_units"),
     ]).where("_charges > 0 and _units > 0")
     unit_charge = F.round(F.col("_charges") / F.col("_units"), 4).cast("decimal(19,4)")

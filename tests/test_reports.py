@@ -1,10 +1,11 @@
 """Jobs without a plain-SQL statement: brute-force comparisons and bounds."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from billweave.plans import extract_reports, parsing, pricing, providers
+from billweave.plans import audits, extract_reports, parsing, pricing, providers
 from billweave.sources import read_table
 from tests.oracle import run_sql
 
@@ -79,11 +80,31 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert got == {r.id: (find(r.id), size[find(r.id)]) for r in rows}
 
 
-def test_license_numbers_come_from_matching_headers(spark, sf001):
-    got = providers.update_provider_license(spark, sf001).collect()
-    new = read_table(spark, sf001, "provider_registry").where("is_new = 1").count()
-    assert len(got) == new
-    assert all(r.license_no is None or len(r.license_no) <= 10 for r in got)
+def test_license_numbers_come_from_the_latest_header_of_the_provider(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    headers = defaultdict(list)
+    for r in read_table(spark, folder, "archived_headers").collect():
+        if (r.provider_license_no or "").strip():
+            name = f"{r.provider_first_name or ''} {r.provider_last_name or ''}".strip(" ").upper()
+            headers[name, r.provider_tax_id].append((r.archived_at, r.id, r.provider_license_no))
+    want = {}
+    for r in read_table(spark, folder, "provider_registry").where("is_new = 1").collect():
+        found = headers[(r.name or "").strip(" ").upper(), r.tax_id]
+        want[r.id] = (max(found)[2] if found else None, len({f[2] for f in found}))
+    got = {r.id: (r.license_no, r.candidates) for r in providers.update_provider_license(spark, folder).collect()}
+    assert got == want and any(number for number, _ in want.values())
+
+
+def test_batch_totals_that_disagree_are_reported(spark):
+    # bills made up for the test: B1 agrees, B2 and B3 differ, B4 has no lines, B5 is in another batch
+    money = "decimal(19,4)"
+    frame = lambda rows, schema: spark.createDataFrame([tuple(Decimal(v) if isinstance(v, float) else v for v in r) for r in rows], schema)
+    source = frame([(f"B{i}", 10.0) for i in range(1, 7)], "bill_number string, source_allowed decimal(18,2)")
+    bill = frame([(1, -18, "a1", "B1", 10.0), (2, -18, "a2", "B2", 11.0), (3, -18, "a3", "B3", None), (4, -18, "a4", "B4", 10.0), (5, 3, "a5", "B5", 1.0)],
+                 f"id long, batch_id int, account_number string, control_number string, total_allowed {money}")
+    lines = frame([(1, 4.0), (1, 6.0), (2, 10.0), (3, 9.5), (5, 2.0)], f"bill_id long, final_allowance {money}")
+    got = {r.bill_number: (r.bill_allowed, r.line_allowed) for r in audits.reconcile_batch(source, bill, lines, -18).collect()}
+    assert got == {"B2": (11, 10), "B3": (None, Decimal("9.5"))}
 
 
 def test_pricing_model_beats_a_constant_ratio_on_held_out_lines(spark, sf001):
