@@ -4,9 +4,10 @@ The join works on groups of similar documents rather than on pairs. It is
 exact:
 
 * Two sets that reach the threshold differ in at most ``d`` shingles, with ``d`` known
-  from their sizes. Cut the space of shingle hashes into more than ``d`` blocks: at
-  least one block holds the same shingles in both. Documents with an equal block
+  from their sizes. Cut the space of shingle hashes into more than ``d`` blocks: all but
+  ``d`` of a set's blocks hold the same shingles in both. Documents with an equal block
   form a group, named by its smallest member, so linked documents always meet in one.
+  A document with too few blocks that occur elsewhere is linked to nothing and enters no group.
 * Inside a group the union of all shingles is the token-group matrix. A
   document that shares too little with the union of the others cannot be linked to
   any of them and is set aside unopened. Only the rest are compared.
@@ -35,6 +36,8 @@ from billweave.operators.lineage import cut_lineage
 BLOCK = 1000
 BLOCKS_PER_BATCH = 200_000
 LEVEL_RATIO = 1.5
+LEVELS = 64  # more than there are size classes
+SPARE_PERCENT = 30  # blocks beyond those that may differ, so that few need to be empty
 
 
 def _levels(percent: int, largest: int = 2**31) -> tuple[np.ndarray, np.ndarray]:
@@ -47,22 +50,26 @@ def _levels(percent: int, largest: int = 2**31) -> tuple[np.ndarray, np.ndarray]
     return starts, (np.append(starts[1:], largest * 2) - 1) * (100 - percent) // percent
 
 
-def _blocks(tokens: np.ndarray, percent: int, starts: np.ndarray, differ: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the blocks of one set, for every size class where it may meet a linked set."""
-    size, out = len(tokens), []
+def _blocks(tokens: np.ndarray, percent: int, starts: np.ndarray, differ: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    """Hashes of the blocks of one set, for every size class where it may meet a linked set, and how many of them must agree.
+
+    The lowest bits of a hash name its size class.
+    """
+    size, out, needed = len(tokens), [], []
     lowest = np.searchsorted(starts, -(-size * percent // 100), "right") - 1
     for level in range(lowest, np.searchsorted(starts, size, "right")):
         most = int(differ[level])
-        count = most + 3 + most // 16
+        count = most + 3 + most * SPARE_PERCENT // 100
         block = ((tokens >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
         sums = np.add.reduceat(tokens * np.uint64(0xD6E8FEB86659FD93), first)
-        place = block[first] + np.uint64((level + 1) << 40)
-        out.append(mix(sums ^ mix(place)))
+        hashes = mix(sums ^ mix(block[first]))
         if len(first) <= most:  # so few blocks are filled that only empty ones may agree
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), block[first])
-            out.append(mix(mix(empty + np.uint64((level + 1) << 40)) + np.uint64(1)))
-    return out
+            hashes = np.append(hashes, mix(mix(empty) + np.uint64(1)))
+        out.append(hashes & np.uint64(2**64 - LEVELS) | np.uint64(level))
+        needed.append(len(hashes) - most)
+    return out, needed
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -85,7 +92,9 @@ def _set_table(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _block_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``set_id, block`` for every block of every set; a task lists the blocks of equal sets once.
+    """``set_id, block, needed`` for every block of every set; a task lists the blocks of equal sets once.
+
+    ``needed`` is how many blocks of the same size class a linked set shares at least.
 
     Blocks take about as much room as the texts, so they go straight to the shuffle that groups
     them; cutting the texts a second time is cheaper than writing them to a table.
@@ -93,13 +102,13 @@ def _block_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
     starts, differ = _levels(percent)
 
     def build(batches):
-        seen, ids, blocks, waiting = set(), [], [], 0
+        seen, ids, blocks, needed, waiting = set(), [], [], [], 0
 
         def listed():
-            ends = np.cumsum([0, *map(len, blocks)])
-            values = pa.array(np.concatenate(blocks).view(np.int64))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["set_id", "blocks"])
+            ends = pa.array(np.cumsum([0, *map(len, blocks)]), pa.int32())
+            values = (np.concatenate(blocks).view(np.int64), np.repeat(needed, list(map(len, blocks))).astype(np.int32))
+            pairs = pa.StructArray.from_arrays(list(map(pa.array, values)), ["block", "needed"])
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, pairs)], ["set_id", "blocks"])
 
         for batch in batches:
             for tokens in shingle_sets(batch.column("text"), n):
@@ -107,17 +116,19 @@ def _block_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 if set_id is None or set_id in seen:
                     continue
                 seen.add(set_id)
-                ids.append(set_id)
-                blocks.append(np.concatenate(_blocks(tokens, percent, starts, differ)))
-                waiting += len(blocks[-1])
+                of_levels, least = _blocks(tokens, percent, starts, differ)
+                ids += [set_id] * len(least)
+                blocks += of_levels
+                needed += least
+                waiting += sum(map(len, of_levels))
                 if waiting >= BLOCKS_PER_BATCH:
                     yield listed()
-                    ids, blocks, waiting = [], [], 0
+                    ids, blocks, needed, waiting = [], [], [], 0
         if ids:
             yield listed()
 
-    lists = docs.select("text").mapInArrow(build, "set_id long, blocks array<long>")
-    return lists.select("set_id", F.explode("blocks").alias("block"))
+    lists = docs.select("text").mapInArrow(build, "set_id long, blocks array<struct<block:long,needed:int>>")
+    return lists.select("set_id", F.inline("blocks"))
 
 
 def connect(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -211,8 +222,11 @@ def _links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges ``set_id, root`` that connect all sets that hang together."""
     blocks = _block_table(docs, n, percent)
     same = Window.partitionBy("block")
-    groups = blocks.select("set_id", F.min("set_id").over(same).alias("group"), F.max("set_id").over(same).alias("last"))
-    groups = cut_lineage(groups.where("group != last").groupBy("group", "set_id").agg(F.count(F.lit(1)).alias("shared")), "groups")
+    shared = blocks.select("set_id", "needed", F.col("block").bitwiseAND(LEVELS - 1).alias("level"),
+                           F.min("set_id").over(same).alias("group"), F.max("set_id").over(same).alias("last")).where("group != last")
+    enough = F.count(F.lit(1)).over(Window.partitionBy("set_id", "level")) >= F.col("needed")
+    entered = shared.withColumn("enough", enough).where("enough").groupBy("group", "set_id").agg(F.count(F.lit(1)).alias("shared"))
+    groups = cut_lineage(entered, "groups")
 
     wanted = groups.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
     texts = cut_lineage(_packed_texts(docs, wanted), "texts")
