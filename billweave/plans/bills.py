@@ -205,16 +205,18 @@ def note_rows(new_headers: DataFrame, cfg: ImportConfig) -> DataFrame:
     )
 
 
-def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = None, lines: DataFrame | None = None,
+                        note: str | None = None) -> DataFrame:
     """Append the extract's lines that already loaded bills still lack; the lines added.
 
     A record belongs to every bill with its bill number as control number. Of
     several records for one missing line, the first by file and line counts.
+    ``lines`` limits the search to part of the extract. ``note`` is committed with the changes, followed by the number of lines added.
     """
     targets = TableSet.open_from(spark, root or new_run_dir(spark, "late-lines"), data_dir, ["bill", "bill_line"])
     src, existing = ExtractSource(spark, data_dir), targets.read("bill_line")
     s = src.slicer()
-    detail = stage_detail(src.lines, s, [s.raw("ICD9code1").alias("ICD9code1")], keep_key=True).where("BillID != ''")
+    detail = stage_detail(src.lines if lines is None else lines, s, [s.raw("ICD9code1").alias("ICD9code1")], keep_key=True).where("BillID != ''")
     bills = targets.read("bill").select(F.col("id").alias("bill_id"), F.col("control_number").alias("_control"))
     line_number = F.concat("BillID", "BillIDSequenceID")
     joined = detail.join(bills, F.col("BillID") == F.col("_control")).drop("_control").withColumn("_line", line_number)
@@ -224,8 +226,9 @@ def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = N
         F.min(F.struct("source_file", "line_no", *DETAIL_COLUMNS, "ICD9code1")).alias("_first")
     ).select("bill_id", "_first.*")
     path = targets.append("bill_line", number_lines(line_columns(first), existing))
-    targets.commit("late bill lines")
-    return spark.read.schema(SCHEMAS["bill_line"]).parquet(path)
+    added = spark.read.schema(SCHEMAS["bill_line"]).parquet(path)
+    targets.commit("late bill lines" if note is None else f"{note}{added.count()}")
+    return added
 
 
 # -- jobs over a data folder -------------------------------------------------------

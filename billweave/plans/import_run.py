@@ -18,6 +18,7 @@ see the same rows.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -92,16 +93,25 @@ def open_import_targets(spark: SparkSession, data_dir: str, root: str, staged_sc
     return ts
 
 
-def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig | None = None) -> ImportResult:
-    """Run the import of ``data_dir``'s extract into the target tables under ``root``."""
+ADDED = "rows added by "
+
+
+def rows_added_by(notes: list[str], run_id: str) -> dict | None:
+    """Rows added per target, and headers held, as the run ``run_id`` noted them; None if it was not committed."""
+    start = ADDED + json.dumps(run_id)
+    return next((json.loads(n[len(start):]) for n in notes if n.startswith(start)), None)
+
+
+def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig | None = None, lines: DataFrame | None = None) -> ImportResult:
+    """Run the import of ``data_dir``'s extract, or of those ``lines`` of it, into the target tables under ``root``."""
     cfg = cfg or ImportConfig()
     if f"import run {cfg.run_id}" in TableSet(spark, root).notes():
         raise ValueError(f"import run {cfg.run_id!r} is already committed under {root}")
     src = ExtractSource(spark, data_dir, use_layout=True)
     slicer = src.slicer()
-    work = f"{root.rstrip('/')}/_staging/{cfg.run_id}-{new_run_dir(spark, 'x').rsplit('-', 1)[1]}"
+    work = f"{root.rstrip('/')}/_staging/{quote(cfg.run_id, safe='')}-{new_run_dir(spark, 'x').rsplit('-', 1)[1]}"
 
-    records = materialize(stage_records(src.lines, slicer), f"{work}/records")
+    records = materialize(stage_records(src.lines if lines is None else lines, slicer), f"{work}/records")
     detail = detail_from_records(records)
     header = materialize(header_from_records(records), f"{work}/header")
     targets = open_import_targets(spark, data_dir, root, {"header_history": header.schema, "detail_history": detail.schema})
@@ -152,6 +162,8 @@ def run_import(spark: SparkSession, data_dir: str, root: str, cfg: ImportConfig
         duplicate_keys(targets.read("provider"), F.trim("tax_id"), "id").withColumnRenamed("_shown", "tax_id"),
         f"{work}/provider_key_collisions",
     )
+    held = headers.where("missing_data").count()
+    targets.note(ADDED + json.dumps(cfg.run_id) + json.dumps({**added, "headers_held": held}))
     version = targets.commit(f"import run {cfg.run_id}")
     report = spark.createDataFrame([(n, int(added[n])) for n in TARGETS], "target string, rows_added bigint")
     return ImportResult(report, missing, reconciliation, version, collisions)

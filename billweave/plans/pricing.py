@@ -3,10 +3,10 @@ that prices extract lines before review."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billweave.functions import fit_width, strip_chars
+from billweave.functions import fit_width, is_signed_decimal, parse_date, strip_chars
 from billweave.operators.records import project_records
 from billweave.operators.robust import group_medians
 from billweave.plans.staging import ExtractSource
@@ -144,3 +144,48 @@ def allowed_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "line_no", "code", "charges", "units", "state", "provider",
         "predicted_ratio", "predicted_allowed", "reviewed_allowed",
     )
+
+
+FULL_YEARS = (2018, 2024)  # the years that the extract covers from January to December
+
+
+def project_totals(paid: DataFrame, first: int, last: int) -> DataFrame:
+    """``injury_year, age, projected, total_allowed`` from sums by ``injury_year, age, allowed``.
+
+    Totals run up with age. Ages that lie after ``last`` are projected: each grows by the factor by which the totals
+    of all earlier injury years grew at that age. The grid has one row per year and age, so its windows are tiny.
+    """
+    years = F.sequence(F.lit(first), F.lit(last))
+    grid = paid.sparkSession.range(1).select(F.explode(years).alias("injury_year")).select(
+        "injury_year", F.explode(F.sequence(F.lit(0), F.lit(last - first))).alias("age"))
+    early = paid.withColumn("age", F.greatest("age", F.lit(0))).groupBy("injury_year", "age").agg(F.sum("allowed").alias("allowed"))
+    of_year = Window.partitionBy("injury_year").orderBy("age")
+    known = grid.join(early, ["injury_year", "age"], "left").select(
+        "injury_year", "age", (F.col("injury_year") + F.col("age") > last).alias("projected"),
+        F.sum(F.coalesce("allowed", F.lit(0))).over(of_year).cast("double").alias("total")
+    ).withColumn("before", F.lag("total").over(of_year))
+    growth = known.groupBy("age").agg(
+        F.sum(F.when(~F.col("projected"), F.col("total"))).alias("_now"), F.sum(F.when(~F.col("projected"), F.col("before"))).alias("_before"))
+    factor = F.when(F.col("_before") != 0, F.col("_now") / F.col("_before")).otherwise(1.0)
+    steps = F.collect_list(F.when(F.col("projected"), F.col("factor")).otherwise(F.col("total"))).over(of_year)
+    settled = F.last(F.when(~F.col("projected"), F.size("steps")), ignorenulls=True).over(of_year)
+    rows = known.join(growth.select("age", factor.alias("factor")), "age").withColumn("steps", steps).withColumn("settled", settled)
+    grown = F.aggregate(F.slice("steps", F.col("settled") + 1, F.size("steps") - F.col("settled")), F.element_at("steps", F.col("settled")), lambda t, f: t * f)
+    return rows.select("injury_year", "age", "projected", grown.alias("total_allowed"))
+
+
+def project_claim_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the injuries of each year cost up to each age, projected where the extract ends.
+
+    Services dated before the year of injury count as age 0.
+    """
+    src = ExtractSource(spark, data_dir)
+    s = src.slicer()
+    allowed = s.raw("RecommendedAllowance")
+    first, last = FULL_YEARS
+    records = project_records(src.lines, [
+        F.year(parse_date(s.raw("ClaimantDateofInjury"))).alias("injury_year"), F.year(s.column("DateofService")).alias("_served"),
+        F.when(is_signed_decimal(allowed), allowed.try_cast("decimal(23,11)")).alias("allowed"),
+    ]).where(F.col("injury_year").between(first, last) & F.col("_served").between(first, last))
+    paid = records.groupBy("injury_year", (F.col("_served") - F.col("injury_year")).alias("age")).agg(F.sum("allowed").alias("allowed"))
+    return project_totals(paid, first, last)

@@ -67,7 +67,7 @@ class TableSet:
         latest = manifest.agg(F.max("version")).first()[0]
         if latest is None:
             return 0, {}
-        rows = manifest.where(F.col("version") == latest).select("table_name", "path").collect()
+        rows = manifest.where((F.col("version") == latest) & (F.col("table_name") != "_note")).select("table_name", "path").collect()
         paths: dict[str, list[str]] = {}
         for r in rows:
             if r["path"] is not None:
@@ -129,7 +129,7 @@ class TableSet:
     def notes(self) -> list[str]:
         if not path_exists(self.spark, self._manifest_path):
             return []
-        rows = self.spark.read.parquet(self._manifest_path).where(F.col("table_name") == "_note").select("note").distinct().collect()
+        rows = self.spark.read.parquet(self._manifest_path).where("table_name = '_note' and note is not null").select("note").distinct().collect()
         return [r[0] for r in rows]
 
     # -- publishing ------------------------------------------------------------
