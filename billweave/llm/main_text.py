@@ -20,6 +20,7 @@ them, without a shuffle.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,12 +37,17 @@ DROPPED = frozenset(
     "nav header footer aside form script style noscript template head button select option textarea "
     "svg iframe object canvas dialog menu".split()
 )
-# words in class, id or role that mark such content in general elements
+# words in class, id or role that mark such content in general elements. A name such as cookie-notice counts if all of
+# its parts are marks or say where or what kind of box it is; with-sidebar and search-trees do not.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb "
     "breadcrumbs header footer sidebar aside cookie cookies consent notice newsletter subscribe popup modal "
     "comment comments disqus share sharing social related complementary contentinfo search".split()
 )
+PLAIN_WORDS = frozenset(
+    "area bar bottom box container content global inner item items left link links list main outer page panel post posts primary "
+    "right secondary section site slot top unit widget wrap wrapper".split()
+)
 CONTAINERS = frozenset("div section table ul ol dl main article body figure blockquote".split())
 BLOCKS = CONTAINERS | frozenset(
     "p br hr h1 h2 h3 h4 h5 h6 li tr td th dt dd pre address figcaption caption thead tbody tfoot details summary "
@@ -51,9 +57,24 @@ BLOCKS = CONTAINERS | frozenset(
 DROPPED_BLOCKS = BLOCKS | frozenset("nav header footer aside form head dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# elements whose end tag may be missing: what ends them, and the elements that this does not reach out of
+PARAGRAPH_ENDS = (DROPPED_BLOCKS | {"fieldset"}) - frozenset("br caption head html summary tbody td tfoot th thead title tr".split())
+CELLS = frozenset("td th tr tbody tfoot".split())
+OPEN_ENDED = {
+    "p": (PARAGRAPH_ENDS, frozenset("table td th caption button object template".split())),
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])), "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "td": (CELLS, frozenset(["table"])), "th": (CELLS, frozenset(["table"])), "tr": (CELLS - {"td", "th"}, frozenset(["table"])),
+}
 _NAME = re.compile(r"[a-z]+")
 
 
+def _marks_other_content(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks content that is not the main text."""
+    parts = (set(_NAME.findall(name)) for name in names.lower().split())
+    return any(not p.isdisjoint(DROPPED_WORDS) and p <= DROPPED_WORDS | PLAIN_WORDS for p in parts)
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, mark)`` lines of a page; empty lines are gaps.
 
@@ -65,6 +86,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines, self._text = [], []
         self._open = []  # [tag, dropped, mark outside]
+        self._open_ended = Counter()  # elements among them whose end tag may be missing
         self._dropped = self._mark = 0
         self.outside = [0]
         self._heading = False  # the last line is a heading: it belongs to what follows
@@ -78,11 +100,20 @@ class _Lines(HTMLParser):
         if gap >= WINDOW or not self._heading:
             self.lines.extend([("", self._mark)] * gap)
 
+    def _end_before(self, tag):
+        """End the elements that the start of ``tag`` ends."""
+        for name, (enders, scope) in OPEN_ENDED.items():
+            if self._open_ended[name] and tag in enders:
+                inner = next((entry[0] for entry in reversed(self._open) if entry[0] == name or entry[0] in scope), None)
+                if inner == name:
+                    self.handle_endtag(name)
+
     def handle_starttag(self, tag, attrs):
+        self._end_before(tag)
         dropped = tag in DROPPED
         if not dropped and tag not in ("html", "body", "article", "main"):
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            dropped = bool(marks) and not DROPPED_WORDS.isdisjoint(_NAME.findall(marks.lower()))
+            dropped = _marks_other_content(marks)
         elif tag == "article" and attrs:
             marks = " ".join(v for k, v in attrs if k in ("class", "id") and v)
             dropped = not {"comment", "comments", "related"}.isdisjoint(_NAME.findall(marks.lower()))
@@ -92,6 +123,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         self._open.append((tag, dropped, self._mark))
+        self._open_ended[tag] += tag in OPEN_ENDED
         self._dropped += dropped
         if marked:
             self.outside.append(self._mark)
@@ -108,6 +140,7 @@ class _Lines(HTMLParser):
             self._break(gap=tag in CONTAINERS, heading=tag in HEADINGS)
         while self._open:  # elements left open inside end with it
             name, dropped, mark = self._open.pop()
+            self._open_ended[name] -= name in OPEN_ENDED
             self._dropped -= dropped
             if mark != self._mark:
                 self._break(gap=WINDOW)

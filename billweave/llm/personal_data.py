@@ -38,8 +38,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# unbroken strings long enough to be keys, and what labelers look at around them
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,64}[0-9])[A-Za-z0-9_/+-]{16,}(?![A-Za-z0-9_/+-])")
+# unbroken strings long enough to be keys (they count if they hold a digit), and what labelers look at around them
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}")
 SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "auth", "bearer", "credential")
 _NAMED = re.compile(r"(?:^|[^a-z])(?:" + "|".join(SECRET_WORDS) + r")[^a-z]*$")
 _KEY_SHAPE = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_/+-]{20,}")
@@ -92,7 +92,7 @@ def secret_candidates(text: str, taken: list[tuple[str, int, int]]):
     """Strings that may be secrets, with the votes (1 yes, -1 no, 0 none) and features of each."""
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if any(s < end and start < e for _, s, e in taken):
+        if not _DIGIT.search(m[0]) or any(s < end and start < e for _, s, e in taken):
             continue
         word, before = m[0], text[max(0, start - CONTEXT_CHARS):start].lower()
         digits = sum("0" <= c <= "9" for c in word) / len(word)

@@ -10,7 +10,7 @@ least that long. Unique suffixes drop out after each round.
 A repeated run of ``MIN_WORDS`` words or more is covered exactly by the
 shortest windows of that many words that start or end at its lines, so those
 windows are looked up: two overlapping ranks name a window of any length. The first copy of a
-window, in order of document id, stays; the lines of later copies go.
+window, in order of document id, stays whole; the other lines of later copies go.
 
 Rounds end at the longest window, not the longest document. Lines shared by a
 third of all documents are counted before they are shuffled.
@@ -106,7 +106,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = cut_lineage(named.select("n", "head", "tail", "row", "start", place.alias("place")), "windows")
     first = named.groupBy("n", "head", "tail").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     later = named.join(first.where("copies > 1"), ["n", "head", "tail"]).where(F.col("place") != F.col("first"))
-    return later.select("row", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("at")).distinct()
+    lines = later.select("row", "first", "n", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("at"))
+    # a copy may overlap the first one, as when one line comes many times in a row
+    of_first = (F.col("row") == F.col("first.row")) & F.col("at").between(F.col("first.start"), F.col("first.start") + F.col("n") - 1)
+    return lines.where(~of_first).select("row", "at").distinct()
 
 
 def remove_later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -17,6 +17,21 @@ def test_unmarked_page_takes_the_densest_stretch():
     assert main_text(page) == " ".join((text * 2).split())
 
 
+def test_names_that_only_contain_a_mark_keep_their_text():
+    text = " ".join(("A long paragraph of the story, with many words in it. " * 4).split())
+    page = f"""<body><div class="site-header">Home</div><div class="content with-sidebar"><section id="search-trees"><p>{text}</p></section>
+    <div class="ad-slot">{text}</div></div><div class="cookie_notice">{text}</div></body>"""
+    assert main_text(page) == text
+
+
+def test_missing_end_tags_of_notices_do_not_hide_the_rest():
+    text = " ".join(("A long paragraph of the story, with many words in it. " * 4).split())
+    assert main_text(f'<article><p class="notice">We moved.<p>{text}<div>{text}</div></article>') == f"{text} {text}"
+    assert main_text(f'<article><p>{text}<ul><li class="ad">Buy now<li>{text}</ul><p>The end.</article>') == f"{text} {text} The end."
+    page = f'<article><table><tr><td class="ad">Buy <ul><li>now</ul> or later<td>{text}<tr><td>{text}</table></article>'
+    assert main_text(page) == f"{text} {text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "just text"), (None, "u", "<b></i></b>"), (4, "u", "just text"),
             (5, "u", "<div>" * 3000 + "deep")]

@@ -17,7 +17,7 @@ def test_base_spans():
     spans = {i: [(k, t[s:e]) for k, s, e in personal_data.base_spans(t)] for i, t in TEXTS.items() if t}
     assert spans[1] == [("email", "a.b+c@mail.example.com")]
     assert spans[2] == [("ip", "10.0.0.255"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
-    assert spans[3] == [] or [k for k, _ in spans[3]] == ["card"]
+    assert spans[3] == [("card", "4111 1111 1111 1111")]
     assert spans[4] == [("phone", "+1 (212) 555-0100")]
     assert spans[5] == spans[6] == []
 
@@ -31,6 +31,13 @@ def test_trained_classifier_adds_secrets_and_spares_other_strings(spark):
     assert secrets == {5, *range(100, 140)}
 
 
+def test_a_digit_may_come_late_in_a_secret(spark):
+    letters = "abcdefghijKLMNOPqrst" * 4
+    rows = [(i, f'set token = "{letters}{i:02x}86d081884c7d659a2feaa0c55ad015a3bf4f" now') for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all([s.kind for s in r.spans] == ["secret"] for r in found)
+
+
 def test_reliabilities_reward_agreement():
     posterior, accuracy = personal_data.estimate_reliability({(1, 1, -1): 50, (1, 1, 1): 50, (-1, -1, 1): 50, (-1, -1, -1): 50})
     assert posterior[1, 1, -1] > 0.9 > 0.1 > posterior[-1, -1, 1]
