@@ -189,6 +189,25 @@ def test_diff_tables_reports_added_removed_and_changed_rows(spark):
     assert diff_tables(old, old, "id").count() == 0
 
 
+def test_diff_tables_joins_only_blocks_with_changes(spark):
+    from billweave.operators.audit import NEIGHBOURS_BITS, _block, changed_blocks, diff_tables
+
+    rows = {i: (i, f"n{i % 7}" if i % 5 else None, f"n{i % 5}" if i % 3 else None) for i in range(0, 40_000, 2)}
+    later = dict(rows)
+    later[8] = (8, rows[8][2], rows[8][1])  # two columns swapped
+    later[10] = (10, None, "n0")  # the NULL has moved
+    rows[10] = (10, "n0", None)
+    del later[30_000]
+    later[30_001] = (30_001, "x", None)
+    old, new = (spark.createDataFrame(list(t.values()), "id long, a string, b string") for t in (rows, later))
+    want = {i for i in rows.keys() | later.keys() if rows.get(i) != later.get(i)}
+    assert {r.id for r in diff_tables(old, new, "id").collect()} == want
+    named = [df.withColumn("id", F.concat(F.lit("k"), "id")) for df in (old, new)]
+    assert {r.id for r in diff_tables(*named, "id").collect()} == {f"k{i}" for i in want}
+    blocks = changed_blocks(*[df.withColumn("_block", _block(F.col("id"), True)) for df in (old, new)], ["id", "a", "b"])
+    assert blocks.count() == len({i >> NEIGHBOURS_BITS for i in want})
+
+
 def test_landing_drops_copies_in_one_shuffle_of_the_text(spark):
     from billweave.operators.records import land_records
 
