@@ -23,7 +23,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.llm.tables import read
+from billweave.llm.tables import packed, read
 from billweave.operators.lineage import cut_lineage
 
 # letters, digits and everything beyond ASCII
@@ -145,7 +145,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any exact match, with the columns of ``docs``."""
     matches = find_windows(docs, item_windows(items), near=False).select("row_key").distinct()
-    return docs.join(matches, row_key() == F.col("row_key"), "left_anti")
+    return packed(docs, row_key=row_key()).join(matches, "row_key", "left_anti").select("row.*")
 
 
 def benchmark_hits(spark, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.llm.tables import read
+from billweave.llm.tables import packed, read
 from billweave.operators.lineage import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -208,9 +208,9 @@ def sample_mixture(docs: DataFrame) -> DataFrame:
     ), "sizes")
     copies, _ = mix_sources(sized)
     # repeated rows share a key and their number of copies
-    copies = copies.where("copies > 0").select(F.col("key").alias("_key"), F.sequence(F.lit(1), "copies").alias("_copy")).distinct()
-    joined = docs.join(copies, F.xxhash64("doc_id", "text") == F.col("_key"))
-    return joined.withColumn("_copy", F.explode("_copy")).select(*[docs[f"`{c}`"] for c in docs.columns])
+    copies = copies.where("copies > 0").select("key", "copies").distinct()
+    taken = packed(docs, key=F.xxhash64("doc_id", "text")).join(copies, "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mixture(spark, root: str) -> DataFrame:

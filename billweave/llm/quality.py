@@ -3,9 +3,12 @@
 Fixed cutoffs fit one source and misjudge the next. Here each measure's limits
 come from quantile sketches per language and source: a document is rejected
 when a measure lies outside ``quartile -/+ SPREADS * interquartile range`` of its
-own group. Sketches merge, so partial ones are built where the rows are, only
-sketches are shuffled, and a hot source costs no more than a small one. Groups
-with few documents take the sketch merged over their language.
+own group. A sketch counts documents per value rounded to one percent, so it
+stays small and gives the same quantiles in whatever order rows arrive. Sketches
+merge by addition: partial ones are built where the rows are, only sketches are
+shuffled, and a hot source costs no more than a small one. Every group borrows
+``BORROWED`` typical documents from its language, which decide the limits of a
+group of a few documents and hardly move those of a large one.
 
 All work is built-in column expressions.
 """
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.llm.tables import read
+from billweave.llm.tables import packed, read
 from billweave.operators.lineage import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,7 +37,8 @@ SPREAD_FLOOR = {
     "chars_per_word": 1.0,
 }
 SPREADS = 3.0
-MIN_GROUP = 100  # documents a group needs for limits of its own
+BORROWED = 20  # evenly spaced quantiles of the language that count as documents of each group
+STEP = 0.01  # relative width of a sketch's buckets
 
 
 def _repeated_words(words: Column) -> Column:
@@ -105,28 +109,40 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def _sketches(sound: DataFrame) -> DataFrame:
+    """``lang, source, measure, value, n``: documents per language, source and rounded value."""
+    def rounded(ratio: Column) -> Column:
+        return F.when(ratio > 0, F.exp(F.round(F.ln(ratio) / STEP) * STEP)).otherwise(0.0)
+
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), rounded(r).alias("value")) for m, r in _ratios().items()])
+    return sound.select("lang", "source", F.inline(values)).groupBy("lang", "source", "measure", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _quantiles(at: list[float]) -> Column:
+    return F.percentile("value", F.array(*map(F.lit, at)), F.col("n"))
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Per ``lang, source``: ``limits``, a struct of ``<measure>_low`` and ``<measure>_high``.
 
-    Documents that fail the fixed rules do not shape the limits. A group with
-    fewer than ``MIN_GROUP`` of the others takes its language's limits.
+    Documents that fail the fixed rules do not shape the limits. The result is
+    a written table, so that Spark knows its size when it is joined.
     """
-    ratios = _ratios()
-    sound = measured.where(~base_failed())
-    groups = sound.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r.cast("double")).alias(m) for m, r in ratios.items()]
-    )
-    langs = groups.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"_{m}") for m in ratios]
-    )
-    joined = groups.join(langs, F.col("lang").eqNullSafe(F.col("_lang")))
+    sketches = cut_lineage(_sketches(measured.where(~base_failed())), "sketches")
+    typical = sketches.groupBy(F.col("lang").alias("_lang"), F.col("measure").alias("_measure")).agg(
+        _quantiles([(i + 0.5) / BORROWED for i in range(BORROWED)]).alias("_typical"))
+    borrowed = sketches.select("lang", "source", "measure").distinct().join(
+        typical, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure"))
+    ).select("lang", "source", "measure", F.explode("_typical").alias("value"), F.lit(1).cast("long").alias("n"))
+    quartiles = sketches.unionByName(borrowed).groupBy("lang", "source", "measure").agg(_quantiles([0.25, 0.75]).alias("q"))
+    by_measure = quartiles.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list(F.struct("measure", "q"))).alias("q"))
     limits = []
-    for m in ratios:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"_{m}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(q3 - q1, F.lit(SPREAD_FLOOR[m])) * SPREADS
+    for m, floor in SPREAD_FLOOR.items():
+        q1, q3 = F.col("q")[m][0], F.col("q")[m][1]
+        reach = F.greatest(q3 - q1, F.lit(floor)) * SPREADS
         limits += [(q1 - reach).alias(f"{m}_low"), (q3 + reach).alias(f"{m}_high")]
-    return joined.select("lang", "source", F.struct(*limits).alias("limits"))
+    return cut_lineage(by_measure.select("lang", "source", F.struct(*limits).alias("limits")), "limits")
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -134,8 +150,8 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
     ``measured`` is read for the limits and again here, so it should be a
     written table: Spark would otherwise merge the filters into the measures.
-    NULL languages and sources are groups like others. There is one small row of
-    limits per language and source, so they are broadcast and texts stay where they are.
+    NULL languages and sources are groups like others. Spark broadcasts the
+    limits while their table is small, and joins by group when it is not.
     """
     limits = limits.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits")
@@ -145,7 +161,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
         inside = inside & ratio.between(F.col(f"_limits.{m}_low"), F.col(f"_limits.{m}_high"))
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     # a group without limits holds only documents that fail the fixed rules
-    return measured.join(F.broadcast(limits), same_group, "left").select(
+    return measured.join(limits, same_group, "left").select(
         *[measured[f"`{c}`"] for c in measured.columns],
         base_failed().alias("base_failed"),
         (~base_failed() & F.coalesce(inside, F.lit(True))).alias("kept"),
@@ -155,9 +171,10 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def keep_sound_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the columns of ``docs``."""
     key = F.xxhash64("lang", "source", "text")
-    measured = cut_lineage(with_measures(docs).select(key.alias("_key"), "lang", "source", *MEASURES), "measured")
-    rejected = judge(measured, adaptive_limits(measured)).where("not kept").select("_key").distinct()
-    return docs.join(rejected, key == F.col("_key"), "left_anti")
+    texts = docs.select(key.alias("key"), "lang", "source", "text")
+    measured = cut_lineage(with_measures(texts).drop("text"), "measured")
+    rejected = judge(measured, adaptive_limits(measured)).where("not kept").select("key").distinct()
+    return packed(docs, key=key).join(rejected, "key", "left_anti").select("row.*")
 
 
 def quality_verdicts(spark, root: str) -> DataFrame:

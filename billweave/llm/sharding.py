@@ -1,15 +1,15 @@
 """Even shards by histogram sort.
 
 Documents are ordered by a hash of their text and then of their id, so equal
-texts are neighbours. To cut that order into parts of equal bytes, every
+texts are neighbours. To cut that order into shards of equal bytes, every
 round counts, exactly and in parallel, the bytes below a few candidate
 boundaries per cut and narrows each cut to the candidates around its goal,
 until the error is within tolerance. Only those counts reach the driver; the
-documents themselves move once, to their final parts.
+documents themselves move once, to their final places.
 
-Shards are made of many parts so that no task handles a whole shard; the
-rows before each part are known from the counts, which makes slots gapless
-without a global window.
+Each shard is dealt by hash into many parts so that no task handles a whole
+shard. The rows before each part are known from counts, which makes slots
+gapless without a global window.
 """
 
 from __future__ import annotations
@@ -17,45 +17,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.llm.tables import read
+from billweave.llm.tables import packed, read
 from billweave.operators.lineage import cut_lineage
 
 SHARDS = 16
 PART_BYTES = 128 * 1024 * 1024
-PROBES = 64  # candidate boundaries per cut and round
-TOLERANCE = 0.001  # of a part's bytes
-_END = 2**63 - 1  # keys lie in [0, _END)
+KEY_BITS = 63  # keys are 0 or more
+PROBE_BITS = 9  # 512 candidate boundaries per cut and round
+TOLERANCE = 0.001  # of a shard's bytes
 
 
 def find_cuts(keys: DataFrame, goals: list[int], slack: int) -> list[int]:
     """For every goal a boundary of ``at`` with about that many bytes below it.
 
-    ``keys`` holds ``at`` (0 or more) and ``size``. A cut starts between all
-    possible keys. Each round counts the bytes between ``PROBES`` candidates of every
-    open cut and keeps the interval that holds the goal; a cut is done when a
-    candidate is within ``slack`` bytes of its goal, or when one key value
-    remains between two candidates.
+    ``keys`` holds ``at`` (0 or more) and ``size`` (1 or more). What is known of an
+    open cut are the leading bits of its boundary, none at first. Each round
+    counts the bytes per value of the next ``PROBE_BITS`` bits and keeps the value
+    that holds the goal. A cut is done when an edge of that value is within
+    ``slack`` bytes of its goal, or when no bits are left.
     """
-    brackets = {i: (0, _END, 0) for i in range(len(goals))}  # low, high, bytes below low
-    cuts = [0] * len(goals)
-    while brackets:
-        spans = {(low, high, max(1, (high - low) // PROBES)) for low, high, _ in brackets.values()}
-        spans = keys.sparkSession.createDataFrame(sorted(spans), "low long, high long, step long")
-        # brackets of different cuts are equal or apart, so a key meets at most one
-        inside = keys.join(F.broadcast(spans), (F.col("at") >= F.col("low")) & (F.col("at") < F.col("high")))
-        counted = inside.groupBy("low", F.expr("(at - low) div step").alias("probe")).agg(F.sum("size").alias("bytes"))
-        bytes_in = {(r.low, r.probe): r.bytes for r in counted.collect()}
-        for i, (low, high, below) in list(brackets.items()):
-            step, probe = max(1, (high - low) // PROBES), 0
-            while (size := bytes_in.get((low, probe), 0)) + below <= goals[i] and low + (probe + 1) * step < high:
-                below, probe = below + size, probe + 1
-            start, end = low + probe * step, min(high, low + (probe + 1) * step)
-            short, over = goals[i] - below, below + size - goals[i]
-            if min(short, abs(over)) <= slack or end - start <= 1:
-                cuts[i] = start if short <= abs(over) else end
-                del brackets[i]
-            else:
-                brackets[i] = (start, end, below)
+    unfinished = {i: (0, 0) for i in range(len(goals))}  # leading bits, bytes below them
+    cuts, shift = [2**KEY_BITS - 1] * len(goals), KEY_BITS
+    while unfinished and shift > 0:
+        step = min(PROBE_BITS, shift)
+        inside = keys.where(F.shiftright("at", shift).isin(sorted({lead for lead, _ in unfinished.values()})))
+        shift -= step
+        counted = inside.groupBy(F.shiftright("at", shift).alias("lead")).agg(F.sum("size").alias("bytes")).collect()
+        values = {}
+        for r in sorted(counted):
+            values.setdefault(r.lead >> step, []).append((r.lead, r.bytes))
+        for i, (lead, below) in list(unfinished.items()):
+            del unfinished[i]
+            for value, size in values.get(lead, []):
+                if below + size > goals[i]:
+                    short, over = goals[i] - below, below + size - goals[i]
+                    cuts[i] = (value if short <= over else value + 1) << shift
+                    if min(short, over) > slack:
+                        unfinished[i] = (value, below)
+                    break
+                below += size
     return cuts
 
 
@@ -64,40 +64,33 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, part_bytes: int = PAR
 
     Shards 0 to ``shards - 1`` hold about equal bytes; slots run from 0 without
     gaps inside each. Equal texts share a shard unless a boundary has to cut
-    through their group to keep the sizes even. A NULL text counts as none (size 1).
+    through their group to keep the sizes even; rows that also repeat the id are
+    never cut apart. A NULL text counts as none (size 1).
     Columns of ``docs`` with the added names are replaced.
     """
-    spark = docs.sparkSession
-    names = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    names = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     # upper bits by text, lower bits by id: equal texts are neighbours, yet can be cut apart
     at = F.shiftrightunsigned(
         text_hash.bitwiseAND(F.lit(~0xFFFFFF)).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(0xFFFFFF))), 1
     )
     size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
-    keyed = docs.select(*[F.col(f"`{c}`") for c in names], size.alias("size"), at.alias("_at"))
-    keys = cut_lineage(keyed.select(F.col("_at").alias("at"), "size"), "keys")
+    keyed = packed(docs, at=at, size=size)
+    keys = cut_lineage(keyed.select("at", "size"), "keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
-    per_shard = max(1, -(-total // (shards * part_bytes)))
-    parts = shards * per_shard
-    goals = [total * i // parts for i in range(1, parts)]
-    cuts = [0, *find_cuts(keys, goals, int(TOLERANCE * total / parts)), _END]
-    ranges = spark.createDataFrame([(p, *cuts[p:p + 2]) for p in range(parts)], "_part int, _from long, _to long")
-    counted = keys.join(F.broadcast(ranges), F.col("at").between(F.col("_from"), F.col("_to") - 1)).groupBy("_part").count()
-    counts = {r["_part"]: r["count"] for r in counted.collect()}
-    placed, running = [], 0
-    for p in range(parts):
-        running = 0 if p % per_shard == 0 else running
-        placed.append((p, *cuts[p:p + 2], running))
-        running += counts.get(p, 0)
-    placed = spark.createDataFrame(placed, "_part int, _from long, _to long, _before long")
-    ranged = keyed.join(F.broadcast(placed), F.col("_at").between(F.col("_from"), F.col("_to") - 1))
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_at", "doc_id"))
-    return ranged.withColumn("_place", place).select(
-        *[F.col(f"`{c}`") for c in names], "size",
-        F.floor(F.col("_part") / per_shard).cast("int").alias("shard"),
-        (F.col("_before") + F.col("_place") - 1).cast("long").alias("slot"),
-    )
+    parts = max(1, -(-total // (shards * part_bytes)))
+    cuts = find_cuts(keys, [total * i // shards for i in range(1, shards)], int(TOLERANCE * total / shards))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        boundaries = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+        shard = F.size(F.filter(boundaries, lambda cut: cut <= F.col("at")))
+        return rows.withColumns({"shard": shard, "part": F.pmod(F.xxhash64("at"), F.lit(parts))})
+
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
+    starts = placed(keys).groupBy("shard", "part").agg(F.count(F.lit(1)).alias("rows")).select("shard", "part", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("at", "row.doc_id"))
+    return placed(keyed).withColumn("place", place).join(starts, ["shard", "part"]).select(
+        *[F.col(f"row.`{c}`") for c in names], "size", "shard", (F.col("before") + F.col("place") - 1).cast("long").alias("slot"))
 
 
 def even_shards(spark, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.llm.shingles import mix, shingle_sets
-from billweave.llm.tables import read
+from billweave.llm.tables import packed, read
 from billweave.operators.graph import connected_components
 from billweave.operators.lineage import cut_lineage
 
@@ -299,18 +299,18 @@ def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     alone = F.when(F.col("root").isNull(), F.col("key"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-    kept = _components(docs, n, percent).groupBy("root", alone.alias("alone")).agg(first.alias("first")).select(
-        F.col("first.key").alias("_kept"))
+    kept = _components(docs.select("doc_id", "text"), n, percent).groupBy("root", alone.alias("alone")).agg(first.alias("first")).select(
+        F.col("first.key").alias("kept"))
 
     def once(batches):
         seen = set()  # a row delivered many times leaves each task once, so its copies do not pile up in one
         for batch in batches:
-            new = [i not in seen and not seen.add(i) for i in batch.column("_key").to_pylist()]
+            new = [i not in seen and not seen.add(i) for i in batch.column("key").to_pylist()]
             yield batch.filter(pa.array(new, pa.bool_()))
 
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    rows = keyed.mapInArrow(once, keyed.schema).join(kept, F.col("_key") == F.col("_kept"), "left_semi")
-    return rows.dropDuplicates(["_key"]).drop("_key")
+    keyed = packed(docs, key=F.xxhash64("doc_id", "text"))
+    rows = keyed.mapInArrow(once, keyed.schema).join(kept, F.col("key") == F.col("kept"), "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def document_components(spark, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import collections
+import random
 import re
 
 from billweave.llm import quality
@@ -27,8 +28,6 @@ def test_measures_match_a_plain_count(spark):
 
 
 def test_limits_follow_the_group(spark):
-    import random
-
     rng = random.Random(1)
     rows = [(i, sentence(rng, 80), "en", "prose") for i in range(150)]
     rows += [(1000 + i, " | ".join(sentence(rng, 80).split(" ")), "en", "tables") for i in range(150)]
@@ -47,3 +46,24 @@ def test_odd_rows_get_a_verdict(spark):
     assert judged.count() == docs.count()
     assert judged.where("kept is null or base_failed is null or (base_failed and kept)").count() == 0
     assert quality.keep_sound_documents(docs.limit(0)).count() == 0
+
+
+def test_a_small_source_shapes_its_own_limits(spark):
+    rng = random.Random(2)
+    table = lambda: " | ".join(sentence(rng, 80).split(" "))
+    rows = [(i, sentence(rng, 80), "en", "prose") for i in range(400)]
+    rows += [(1000 + i, table(), "en", "tables") for i in range(30)]  # ordinary in their source
+    rows += [(2000, table(), "en", "notes"), (2001, sentence(rng, 80), "en", "notes")]  # too few to tell: judged by language
+    docs = spark.createDataFrame([(*r, "kept", 1) for r in rows], documents(spark).schema)
+    assert {r.doc_id for r in quality.keep_sound_documents(docs).collect()} == {r[0] for r in rows} - {2000}
+
+
+def test_limits_do_not_hang_on_the_order_of_rows(spark):
+    rng = random.Random(3)
+    rows = [(sentence(rng, rng.randint(60, 90)) + " #" * rng.randint(0, 9), "en", f"s{i % 2}") for i in range(2000)]
+    found = []
+    for parts in (1, 7):
+        docs = spark.createDataFrame(rows, "text string, lang string, source string").repartition(parts)
+        found.append(sorted(map(str, quality.adaptive_limits(cut_lineage(quality.with_measures(docs))).collect())))
+        rng.shuffle(rows)
+    assert found[0] == found[1] and len(found[0]) == 2
