@@ -196,20 +196,15 @@ def _packed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id, packed``: the compressed text of one document per set of ``wanted`` (``key, set_id``)."""
 
     def pack(batches):
-        compress = zstandard.ZstdCompressor(level=3).compress
+        compress, seen = zstandard.ZstdCompressor(level=3).compress, set()
         for batch in batches:
+            new = [i not in seen and not seen.add(i) for i in batch.column("key").to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))  # a document that repeats leaves each task once
             packed = [compress((t or "").encode()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])
 
-    def once(batches):
-        seen = set()  # rows that repeat a document meet in one task
-        for batch in batches:
-            new = [i not in seen and not seen.add(i) for i in batch.column(0).to_pylist()]
-            yield batch.filter(pa.array(new, pa.bool_()))
-
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(pack, "key long, packed binary")
-    found = rows.mapInArrow(once, rows.schema).join(wanted, "key").select("set_id", "packed")
-    return found.mapInArrow(once, found.schema)
+    return rows.join(wanted, "key").dropDuplicates(["key"]).select("set_id", "packed")
 
 
 def _split(groups: DataFrame) -> DataFrame:
@@ -302,15 +297,9 @@ def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     kept = _components(docs.select("doc_id", "text"), n, percent).groupBy("root", alone.alias("alone")).agg(first.alias("first")).select(
         F.col("first.key").alias("kept"))
 
-    def once(batches):
-        seen = set()  # a row delivered many times leaves each task once, so its copies do not pile up in one
-        for batch in batches:
-            new = [i not in seen and not seen.add(i) for i in batch.column("key").to_pylist()]
-            yield batch.filter(pa.array(new, pa.bool_()))
-
-    keyed = packed(docs, key=F.xxhash64("doc_id", "text"))
-    rows = keyed.mapInArrow(once, keyed.schema).join(kept, F.col("key") == F.col("kept"), "left_semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    # repeats leave before the shuffle, so a row delivered many times does not pile up in one task
+    rows = packed(docs, key=F.xxhash64("doc_id", "text")).dropDuplicates(["key"])
+    return rows.join(kept, F.col("key") == F.col("kept"), "left_semi").select("row.*")
 
 
 def document_components(spark, root: str) -> DataFrame:
