@@ -66,6 +66,16 @@ class ImportConfig:
         return int(self.batch["id"])
 
 
+@dataclass
+class StagedRuns:
+    """Imports of several files, staged together. ``_turn`` counts them from 0."""
+
+    targets: TableSet
+    landed: DataFrame  # source_file and the first _turn whose late lines may come from it
+    new_headers: DataFrame  # headers of the bills added, with bill_id and _turn
+    lines: DataFrame  # lines of these bills, without ids
+
+
 def header_order() -> list:
     """Bill number first, then the remaining header columns, ascending with NULLs first."""
     rest = [c for c in HEADER_COLUMNS if c != "BillID"]
@@ -84,9 +94,9 @@ def not_yet_loaded(headers: DataFrame, bill: DataFrame, suffix: str = "-01") ->
     return not_in(fresh.withColumn("account_number", account), text_key("account_number"), bill, text_key("account_number"))
 
 
-def source_totals(detail: DataFrame) -> DataFrame:
-    """Per bill number: summed charges and allowed of its detail rows."""
-    return detail.groupBy("BillID").agg(
+def source_totals(detail: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per bill number (or the columns ``by``): summed charges and allowed of its detail rows."""
+    return detail.groupBy(*(by or ["BillID"])).agg(
         F.sum(to_amount("Charges")).cast(MONEY).alias("total_charges"),
         F.sum(to_amount("RecommendedAllowance")).cast(MONEY).alias("total_allowed"),
     )
@@ -145,12 +155,13 @@ def line_rows(new_headers: DataFrame, detail: DataFrame, bill_line: DataFrame) -
     return number_lines(line_columns(detail.join(heads, "BillID", "inner")), bill_line)
 
 
-def line_columns(joined: DataFrame) -> DataFrame:
-    """Bill lines without ids from detail columns, ``bill_id`` and ``ICD9code1``."""
+def line_columns(joined: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Bill lines without ids from detail columns, ``bill_id`` and ``ICD9code1``; the columns ``keep`` stay."""
     allowed = to_amount("RecommendedAllowance")
     discount = to_amount("PPOReduction")
     none = F.lit(None)
     return joined.select(
+        *(keep or []),
         F.concat(F.col("BillID"), F.col("BillIDSequenceID")).alias("control_number"),
         F.col("bill_id").cast("long").alias("bill_id"),
         to_integer("BillIDSequenceID").alias("line_no"),
@@ -174,11 +185,12 @@ def line_columns(joined: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"Modifier1": "modifier1", "Modifier2": "modifier2"})
 
 
-def number_lines(rows: DataFrame, bill_line: DataFrame) -> DataFrame:
-    """Give new lines ids above the largest of ``bill_line``."""
-    order = sort_key(LINE_ORDER)
+def number_lines(rows: DataFrame, bill_line: DataFrame, first_by: list[str] | None = None) -> DataFrame:
+    """Give new lines ids above the largest of ``bill_line``, in the order of the columns ``first_by``, which stay, and of their own."""
+    first_by = first_by or []
+    order = sort_key([*first_by, *LINE_ORDER])
     numbered = number_rows(rows, order_by=order, id_col="id", start=next_id_after(bill_line))
-    return numbered.select(*[f.name for f in SCHEMAS["bill_line"].fields])
+    return numbered.select(*first_by, *[f.name for f in SCHEMAS["bill_line"].fields])
 
 
 LINE_ORDER = [
@@ -205,30 +217,55 @@ def note_rows(new_headers: DataFrame, cfg: ImportConfig) -> DataFrame:
     )
 
 
+def missing_lines(detail: DataFrame, bills: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines without ids that ``detail`` holds for ``bills`` (``bill_id, _control, _turn``) and ``known`` (``bill_id, control_number``) lacks.
+
+    Of several records for one line, the first by file and line counts. A line is due in the first ``_turn``
+    that has both its bill and a record of it.
+    """
+    line_number = F.concat("BillID", "BillIDSequenceID")
+    joined = detail.withColumnRenamed("_turn", "_landed").join(bills, F.col("BillID") == F.col("_control")).withColumn("_line", line_number)
+    missing = joined.join(known.select("bill_id", F.col("control_number").alias("_line")), ["bill_id", "_line"], "left_anti")
+    first = missing.groupBy("bill_id", "_line").agg(
+        F.greatest(F.min("_landed"), F.max("_turn")).alias("_turn"),
+        F.min(F.struct("source_file", "line_no", *DETAIL_COLUMNS, "ICD9code1")).alias("_first"),
+    )
+    return line_columns(first.select("bill_id", "_turn", "_first.*"), keep=["_turn"])
+
+
 def add_late_bill_lines(spark: SparkSession, data_dir: str, root: str | None = None, lines: DataFrame | None = None,
-                        note: str | None = None) -> DataFrame:
+                        runs: StagedRuns | None = None) -> DataFrame:
     """Append the extract's lines that already loaded bills still lack; the lines added.
 
     A record belongs to every bill with its bill number as control number. Of
     several records for one missing line, the first by file and line counts.
-    ``lines`` limits the search to part of the extract. ``note`` is committed with the changes, followed by the number of lines added.
+    ``lines`` limits the search to part of the extract.
+
+    With ``runs``, which are staged but not committed, each run is followed by a search of the files up to its own.
+    All lines, those of the runs too, get the ids they would get one run after another, and are staged with them.
+    The result then tells by ``_turn`` and ``_late`` when a line was added.
     """
-    targets = TableSet.open_from(spark, root or new_run_dir(spark, "late-lines"), data_dir, ["bill", "bill_line"])
-    src, existing = ExtractSource(spark, data_dir), targets.read("bill_line")
-    s = src.slicer()
+    src = ExtractSource(spark, data_dir)
+    s, turn = src.slicer(), F.lit(0).alias("_turn")
     detail = stage_detail(src.lines if lines is None else lines, s, [s.raw("ICD9code1").alias("ICD9code1")], keep_key=True).where("BillID != ''")
-    bills = targets.read("bill").select(F.col("id").alias("bill_id"), F.col("control_number").alias("_control"))
-    line_number = F.concat("BillID", "BillIDSequenceID")
-    joined = detail.join(bills, F.col("BillID") == F.col("_control")).drop("_control").withColumn("_line", line_number)
-    known = existing.select("bill_id", F.col("control_number").alias("_line"))
-    missing = joined.join(known, ["bill_id", "_line"], "left_anti")
-    first = missing.groupBy("bill_id", "_line").agg(
-        F.min(F.struct("source_file", "line_no", *DETAIL_COLUMNS, "ICD9code1")).alias("_first")
-    ).select("bill_id", "_first.*")
-    path = targets.append("bill_line", number_lines(line_columns(first), existing))
-    added = spark.read.schema(SCHEMAS["bill_line"]).parquet(path)
-    targets.commit("late bill lines" if note is None else f"{note}{added.count()}")
-    return added
+    if runs is None:
+        targets = TableSet.open_from(spark, root or new_run_dir(spark, "late-lines"), data_dir, ["bill", "bill_line"])
+    else:
+        targets = runs.targets
+    existing = targets.read("bill_line")
+    known = existing.select("bill_id", "control_number")
+    bills = targets.read("bill", committed=True).select(F.col("id").alias("bill_id"), F.col("control_number").alias("_control"), turn)
+    if runs is None:
+        path = targets.append("bill_line", number_lines(missing_lines(detail.select("*", turn), bills, known), existing))
+        targets.commit("late bill lines")
+        return spark.read.schema(SCHEMAS["bill_line"]).parquet(path)
+    added = runs.new_headers.select("bill_id", F.col("BillID").alias("_control"), "_turn")
+    late = missing_lines(detail.join(F.broadcast(runs.landed), "source_file"), bills.unionByName(added),
+                         known.unionByName(runs.lines.select("bill_id", "control_number")))
+    both = runs.lines.withColumn("_late", F.lit(False)).unionByName(late.withColumn("_late", F.lit(True)))
+    numbered = number_lines(both, existing, first_by=["_turn", "_late"])
+    targets.append("bill_line", numbered)
+    return numbered
 
 
 # -- jobs over a data folder -------------------------------------------------------

@@ -12,13 +12,15 @@ from billweave.functions import slice_field
 from billweave.operators.ids import number_rows
 from billweave.operators.lineage import cut_lineage
 from billweave.operators.records import LINE_KEY, drop_blank_records
-from billweave.plans.bills import ImportConfig, add_late_bill_lines
-from billweave.plans.import_run import INPUT_TABLES, rows_added_by, run_import
+from billweave.plans.bills import add_late_bill_lines
+from billweave.plans.import_run import INPUT_TABLES, rows_added_by
+from billweave.plans.import_turns import ImportTurns
 from billweave.plans.staging import ExtractSource
 from billweave.session import new_run_dir
 from billweave.sources import TableSet, materialize
 
 LATE = "late lines after "
+PARTS, SMALLEST_PART = 4, 50  # a stopped import repeats at most one group, and each group reads the earlier files again
 
 
 def import_deliveries_in_turn(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -27,24 +29,25 @@ def import_deliveries_in_turn(spark: SparkSession, data_dir: str, root: str | No
     After each file, bills that are already loaded get the lines of this and earlier files that
     they still lack. One row per file tells what it added.
 
-    Each step is committed together with its counts. Started again with the same ``root``, the job skips what is
-    committed and leaves the same tables and report as an uninterrupted run.
+    Files are imported in up to ``PARTS`` groups. Each group is committed together with its counts. Started again with the
+    same ``root``, the job skips what is committed and leaves the same tables and report as an uninterrupted run.
     """
     root = root or new_run_dir(spark, "deliveries")
     lines = ExtractSource(spark, data_dir).lines
-    TableSet.open_from(spark, root, data_dir, INPUT_TABLES)
-    report = []
-    for name in sorted(r[0] for r in lines.select("source_file").distinct().collect()):
-        notes = TableSet(spark, root).notes()
-        if rows_added_by(notes, name) is None:
-            run_import(spark, data_dir, root, ImportConfig(run_id=name), lines=lines.where(F.col("source_file") == name))
-        late = LATE + json.dumps(name)
-        if not any(n.startswith(late) for n in notes):
-            add_late_bill_lines(spark, data_dir, root, lines=lines.where(F.col("source_file") <= name), note=late)
-        notes = TableSet(spark, root).notes()
+    names = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    notes = TableSet.open_from(spark, root, data_dir, INPUT_TABLES).notes()
+    waiting = [name for name in names if rows_added_by(notes, name) is None]
+    size = max(SMALLEST_PART, -(-len(names) // PARTS))
+    for start in range(0, len(waiting), size):
+        files = waiting[start:start + size]
+        turns = ImportTurns(spark, data_dir, root, files)
+        added = add_late_bill_lines(spark, data_dir, root, lines=lines.where(F.col("source_file") <= files[-1]), runs=turns.runs)
+        turns.commit(added, LATE)
+    notes, report = TableSet(spark, root).notes(), []
+    late_lines = {name: int(n[len(LATE) + end:]) for n in notes if n.startswith(LATE) for name, end in [json.JSONDecoder().raw_decode(n[len(LATE):])]}
+    for name in names:
         added = rows_added_by(notes, name)
-        late_lines = next(int(n[len(late):]) for n in notes if n.startswith(late))
-        report.append((name, added["provider_registry"], added["bill"], added["bill_line"], late_lines, added["headers_held"]))
+        report.append((name, added["provider_registry"], added["bill"], added["bill_line"], late_lines[name], added["headers_held"]))
     return spark.createDataFrame(
         report, "source_file string, providers_added long, bills_added long, lines_added long, late_lines_added long, headers_held long")
 

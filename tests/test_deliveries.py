@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from billweave.plans import deliveries, pricing
+from billweave.plans import deliveries, import_run, pricing
+from billweave.plans.bills import ImportConfig
 from billweave.sources import EXTRACT_LINES_SCHEMA, TableSet, read_table
 
 
@@ -38,6 +39,29 @@ def test_a_stopped_delivery_goes_on_where_it_was(spark, sf0001, monkeypatch):
     assert added == sum(r.lines_added + r.late_lines_added for r in want)
 
 
+def test_files_imported_together_leave_what_separate_runs_leave(spark, sf0001, monkeypatch):
+    apart, together = _scratch() + "/apart", _scratch() + "/together"
+    lines = read_table(spark, sf0001, "extract_lines")
+    names = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    want = []
+    for name in names:
+        import_run.run_import(spark, sf0001, apart, ImportConfig(run_id=name), lines=lines.where(F.col("source_file") == name))
+        late = deliveries.add_late_bill_lines(spark, sf0001, apart, lines=lines.where(F.col("source_file") <= name)).count()
+        added = import_run.rows_added_by(TableSet(spark, apart).notes(), name)
+        want.append((name, added["provider_registry"], added["bill"], added["bill_line"], late, added["headers_held"]))
+    monkeypatch.setattr(deliveries, "SMALLEST_PART", 2)
+    monkeypatch.setattr(deliveries, "PARTS", 2)
+    got = deliveries.import_deliveries_in_turn(spark, sf0001, together).orderBy("source_file").collect()
+    assert [tuple(r) for r in got] == want
+    assert TableSet(spark, together).version == 3 < len(names) + 1  # opened, then one commit for each group of files
+    for name in names:
+        counts = [import_run.rows_added_by(TableSet(spark, root).notes(), name) for root in (apart, together)]
+        assert counts[0] == counts[1]
+    for table in import_run.INPUT_TABLES:
+        a, b = (TableSet(spark, root).read(table) for root in (apart, together))
+        assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0, table
+
+
 def _record(last, first, number, born, initial="Q", width=400):
     return ("#" * 270 + last.ljust(30) + first.ljust(20) + initial + number.ljust(11) + "20200101" + born + "#" * 400)[:width]
 
