@@ -129,3 +129,13 @@ def test_reloaded_bill_differences_show_loaded_values(spark, sf001):
         value = getattr(loaded[r.id], r.column_name)
         assert (None if value is None else str(value)) == r.loaded_value
         assert r.loaded_value != r.extract_value
+
+
+def test_cells_that_two_parses_read_differently(spark):
+    wide = spark.createDataFrame([(1, "x", ""), (2, "x", "y"), (3, None, "z"), (4, "x", "y")], "record_id long, a string, b string")
+    cells = [(1, "a", "x"), (1, "b", ""), (2, "a", "x"), (2, "b", "Y"), (3, "a", ""), (3, "b", "z"), (4, "b", "y"), (5, "a", "n")]
+    long = spark.createDataFrame(cells, "record_id long, column_name string, parsed_value string")
+    differing = parsing.differing_records(wide, long, ["a", "b"])
+    assert {r[0] for r in differing.collect()} == {2, 3, 4, 5}
+    got = {tuple(r) for r in parsing.differing_cells(wide, long, ["a", "b"]).collect()}
+    assert got == {(2, "b", "Y", "y"), (3, "a", "", None), (4, "a", None, "x"), (5, "a", "n", None)}
