@@ -25,6 +25,7 @@ from billweave.operators.records import LINE_KEY, project_records
 from billweave.plans.staging import Slicer
 from billweave.sources import EXTRACT_LINES_SCHEMA, path_exists
 
+BATCH_BYTES = 1 << 30  # each batch has a fixed cost, so their number follows the size of the files and not how many there are
 STREAM_COLUMNS = ["BillID", "BillIDSequenceID", "Charges", "DateofService"]
 
 
@@ -38,25 +39,29 @@ def _writer(output: str, slicer: Slicer):
         spark = batch.sparkSession
         staged = project_records(batch, staged_columns(slicer), keep_key=True).dropDuplicates(LINE_KEY)
         if path_exists(spark, output):
-            files = [r[0] for r in staged.select("source_file").distinct().collect()]
+            files = [r[0] for r in batch.select("source_file").distinct().collect()]
             done = spark.read.parquet(output).where(F.col("source_file").isin(files)).select(*LINE_KEY)
             staged = staged.join(done, LINE_KEY, "left_anti")
+        # without it every task writes a file into every folder
+        staged = staged.hint("rebalance", "source_file")
         staged.write.mode("append").partitionBy("source_file").parquet(output)
 
     return write_batch
 
 
 def start_detail_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        slicer: Slicer | None = None, files_per_batch: int = 1, available_now: bool = True):
+                        slicer: Slicer | None = None, files_per_batch: int | None = None, available_now: bool = True):
     """Start the streaming query from ``landing`` into ``output``; returns the ``StreamingQuery``.
 
+    A micro-batch takes files up to ``BATCH_BYTES`` together, or ``files_per_batch`` of them.
+
     With ``available_now`` the query processes what has landed and stops,
     which suits scheduled runs; otherwise it keeps polling.
     """
     slicer = slicer or Slicer()
     stream = (
         spark.readStream.schema(EXTRACT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*(("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)))
         .option("latestFirst", False)
         .parquet(landing)
     )

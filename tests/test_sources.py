@@ -7,7 +7,8 @@ import pytest
 
 from billweave.plans import import_run
 from billweave.plans.bills import ImportConfig
-from billweave.sources import SCHEMAS, TableSet, read_text_extract
+from billweave.sources import EXTRACT_LINES_SCHEMA, SCHEMAS, TableSet, read_text_extract
+from billweave.streaming.extract_stream import read_staged_stream, start_detail_stream
 
 
 def _scratch():
@@ -117,3 +118,15 @@ def test_missing_tables_are_created_and_others_kept(spark):
     ts.commit()
     assert ts.read("bill_ext").count() == 1
     assert ts.read("import_batch").count() == 0 and ts.read("import_batch").schema == SCHEMAS["import_batch"]
+
+
+def test_small_files_share_a_stream_batch_and_a_repeated_one_adds_nothing(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"f{i % 12:02}", i // 12 + 1, f"line {i}".ljust(400)) for i in range(48)]
+    lines = spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA)
+    for _ in range(2):
+        lines.repartition(12, "line_no").write.mode("append").parquet(f"{base}/landing")
+        start_detail_stream(spark, f"{base}/landing", f"{base}/detail", f"{base}/checkpoint").awaitTermination()
+    got = read_staged_stream(spark, f"{base}/detail").select("source_file", "line_no").collect()
+    assert sorted(tuple(r) for r in got) == sorted(r[:2] for r in rows)
+    assert len([f for f in os.listdir(f"{base}/checkpoint/commits") if f.isdigit()]) == 2  # one batch per start
