@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import secrets
 
@@ -9,15 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions import slice_field
-from billweave.operators.ids import number_rows
-from billweave.operators.lineage import cut_lineage
-from billweave.operators.records import LINE_KEY, drop_blank_records
+from billweave.operators.records import LINE_KEY, drop_blank_records, one_row_per_line
 from billweave.plans.bills import add_late_bill_lines
 from billweave.plans.import_run import INPUT_TABLES, rows_added_by
 from billweave.plans.import_turns import ImportTurns
 from billweave.plans.staging import ExtractSource
 from billweave.session import new_run_dir
-from billweave.sources import TableSet, materialize
+from billweave.sources import TableSet
 
 LATE = "late lines after "
 PARTS, SMALLEST_PART = 4, 50  # a stopped import repeats at most one group, and each group reads the earlier files again
@@ -57,16 +56,26 @@ LAST_NAME, FIRST_NAME, INITIAL, SECURITY_NUMBER, BIRTH_DATE = (271, 300), (301,
 REPLACED = {"last_name": LAST_NAME, "first_name": FIRST_NAME, "security_number": SECURITY_NUMBER}
 
 
-def _stand_ins(values: DataFrame, secret: str) -> DataFrame:
-    """``text, stand_in`` for every distinct text: ``X`` and ten digits, dealt in the order of a keyed hash.
+def _stand_in(field: Column, text: Column, key: str) -> Column:
+    """Eleven characters of a keyed hash, which fit every field; a blank text stays blank."""
+    digest = F.sha2(F.concat(F.lit(f"{key}/"), field, F.lit("/"), text, F.lit(f"/{key}")), 256)
+    return F.when(text == "", "").otherwise(F.left(F.base64(F.unhex(digest)), F.lit(11)))
 
-    Numbers start above every text that already looks like one, so no stand-in is a text that occurs.
-    """
-    texts = cut_lineage(values.toDF("text").where("text != ''").distinct(), "texts")
-    taken = texts.where(F.col("text").rlike("^X[0-9]{10}$")).agg(F.max(F.substring("text", 2, 10).cast("long"))).first()[0]
-    keyed = texts.withColumn("_order", F.sha2(F.concat(F.lit(secret), "text", F.lit(secret)), 256))
-    numbered = number_rows(keyed, order_by=["_order"], id_col="_number", start=(taken or 0) + 1)
-    return numbered.select("text", F.concat(F.lit("X"), F.lpad(F.col("_number").cast("string"), 10, "0")).alias("stand_in"))
+
+def _claimant_text(field: str) -> Column:
+    first, last = REPLACED[field]
+    return slice_field("value", first, last - first + 1)
+
+
+def _hash_key(records: DataFrame, secret: str) -> str:
+    """The first key made from ``secret`` under which no two texts of a field share a stand-in and no stand-in is a text that occurs."""
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), _claimant_text(c).alias("text")) for c in REPLACED])
+    texts = records.select(F.inline(fields)).where("text != ''").distinct()
+    for turn in itertools.count():
+        key = f"{secret}/{turn}"
+        used = texts.select("field", F.explode(F.array("text", _stand_in(F.col("field"), F.col("text"), key))).alias("text"))
+        if used.groupBy("field", "text").count().where("count > 1").isEmpty():
+            return key
 
 
 def _cut(span: tuple[int, int]) -> Column:
@@ -80,33 +89,27 @@ def without_claimants(lines: DataFrame, secret: str) -> DataFrame:
     cannot tell which text a stand-in replaces. Records that end before the birth date lose all from the last name on.
     """
     records = drop_blank_records(lines)
-    fields = records.select(*LINE_KEY, *[slice_field("value", a, b - a + 1).alias(c) for c, (a, b) in REPLACED.items()],
-                            (F.length("value") >= BIRTH_DATE[1]).alias("_whole")).where("_whole").distinct()
-    # only names cross these joins; the record text meets them once, by its line
-    narrow = fields = cut_lineage(fields, "claimant-fields")
-    for c in REPLACED:
-        names = _stand_ins(fields.select(c), secret).toDF("_text", f"new_{c}")
-        narrow = narrow.join(names, F.col(c) == F.col("_text"), "left").drop("_text")
-    narrow = narrow.select(*LINE_KEY, *[F.coalesce(f"new_{c}", F.lit("")).alias(f"new_{c}") for c in REPLACED])
+    key = _hash_key(records, secret)
     born = _cut(BIRTH_DATE)
     year = F.when(born.rlike("^[0-9]{8}$"), F.concat(F.left(born, F.lit(4)), F.lit("0101"))).otherwise(" " * 8)
-    padded = lambda c: F.rpad(f"new_{c}", REPLACED[c][1] - REPLACED[c][0] + 1, " ")
+    padded = lambda c: F.rpad(_stand_in(F.lit(c), _claimant_text(c), key), REPLACED[c][1] - REPLACED[c][0] + 1, " ")
     before = F.left("value", F.lit(LAST_NAME[0] - 1))
     whole = F.concat(before, padded("last_name"), padded("first_name"), F.lit(" "), padded("security_number"),
                      _cut((SECURITY_NUMBER[1] + 1, BIRTH_DATE[0] - 1)), year, F.substr("value", F.lit(BIRTH_DATE[1] + 1)))
     short = F.rpad(before, F.length("value"), " ")
     value = F.when(F.length("value") >= BIRTH_DATE[1], whole).otherwise(short)
-    return records.dropDuplicates(LINE_KEY).join(narrow, LINE_KEY, "left").select(*LINE_KEY, value.alias("value"))
+    return one_row_per_line(records).select(*LINE_KEY, value.alias("value"))
 
 
 def write_shareable_extract(spark: SparkSession, data_dir: str, secret: str | None = None, root: str | None = None) -> DataFrame:
     """A copy of the extract without claimants' names, social security numbers and birth dates.
 
-    Without a ``secret`` a new one is drawn and forgotten. The copy is also written to
-    ``text`` under ``root``, as one text file per ``source_file`` with its lines in order.
+    Without a ``secret`` a new one is drawn, which only the plan of the returned rows still holds. The copy is also
+    written to ``text`` under ``root``, as one text file per ``source_file`` with its lines in order. The returned rows
+    are made from the extract again when they are used, so that the record text is not stored a second time.
     """
     root = root or new_run_dir(spark, "shareable")
-    copy = materialize(without_claimants(ExtractSource(spark, data_dir).lines, secret or secrets.token_hex(32)), f"{root}/records")
+    copy = without_claimants(ExtractSource(spark, data_dir).lines, secret or secrets.token_hex(32))
     in_order = copy.repartition("source_file").sortWithinPartitions(*LINE_KEY)
     in_order.select("source_file", "value").write.partitionBy("source_file").text(f"{root}/text")
     return copy

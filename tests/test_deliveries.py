@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from billweave.operators.records import one_row_per_line
 from billweave.plans import deliveries, import_run, pricing
 from billweave.plans.bills import ImportConfig
 from billweave.sources import EXTRACT_LINES_SCHEMA, TableSet, read_table
@@ -87,6 +88,33 @@ def test_the_shared_copy_names_nobody(spark):
         assert new[340:348] == (old[340:344] + "0101" if re.fullmatch("[0-9]{8}", old[340:348]) else " " * 8)
 
 
+def test_a_stand_in_that_occurs_as_a_name_is_not_used(spark):
+    def shared(*names):  # invented people
+        rows = [("f", i, _record(name, "ANN", "123-45-6789", "19700503")) for i, name in enumerate(names)]
+        copy = deliveries.without_claimants(spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA), "s")
+        return [r.value[270:300].strip() for r in copy.orderBy("line_no").collect()]
+    [first] = shared("LEE")
+    assert shared("LEE", "MUÑOZ")[0] == first
+    again = shared("LEE", first)
+    assert len({"LEE", first, *again}) == 4
+
+
+def test_the_shared_copy_moves_only_repeated_deliveries(spark, sf0001, capsys):
+    rows = [("f", i, _record("LEE", "ANN", "123-45-6789", "19700503")) for i in range(3)]  # invented people
+    deliveries.without_claimants(spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA), "s").explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Exchange" not in plan
+    root = _scratch() + "/copy"
+    deliveries.write_shareable_extract(spark, sf0001, root=root)
+    assert os.listdir(root) == ["text"]
+
+
+def test_one_row_per_line(spark):
+    rows = [("f", 1, "a"), ("f", 1, "a"), ("f", 2, "b"), ("g", 1, "a"), ("g", None, "c"), (None, 1, "d"), (None, 1, "d"), ("h", None, "f"), ("h", None, "e")]
+    got = one_row_per_line(spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted({*rows} - {("h", None, "f")}, key=str)
+
+
 def test_the_shared_copy_has_one_text_file_per_delivery(spark, sf0001):
     root = _scratch() + "/copy"
     copy = deliveries.write_shareable_extract(spark, sf0001, root=root)
